@@ -206,7 +206,7 @@ def word_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_minhash_signature(spark: SparkSession, base_dir: str) -> DataFrame:
     """MinHash signatures and band keys of the email word sets."""
     lsh = JaccardLSH()
-    signed = lsh.with_bands(lsh.signatures(word_sets(spark, base_dir), "msg_id", "tokens"))
+    signed = lsh.signatures(word_sets(spark, base_dir), "msg_id", "tokens")
     return signed.select(F.col("id").alias("msg_id"), "signature", "bands")
 
 
@@ -227,7 +227,8 @@ def spam_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jaccard_neighbors(sets: DataFrame, key: list[str], k: int = 2) -> DataFrame:
-    near = JaccardLSH().nearest(sets, "msg_id", "tokens", key, k)
+    key_value = F.array_distinct(F.array(*[F.lit(t) for t in key]))
+    near = JaccardLSH().nearest(sets, "msg_id", "tokens", key_value, k)
     ranked = near.withColumn("rank", F.row_number().over(Window.orderBy("distance", "id")).cast("int"))
     return ranked.select("rank", F.col("id").alias("msg_id"), "distance")
 

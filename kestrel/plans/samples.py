@@ -18,6 +18,7 @@ from kestrel.functions.vectors import lit_array, nearest_center, to_array, to_ve
 from kestrel.operators import supervised
 from kestrel.operators.clustering import kmeans_assign, top_members
 from kestrel.operators.ordering import running_totals
+from kestrel.operators.partitioning import spread
 from kestrel.operators.similarity import EuclideanLSH
 from kestrel.operators.splits import random_split
 from kestrel.sources.libsvm import parse_libsvm
@@ -437,13 +438,13 @@ def _euclidean_lsh(threshold: float) -> EuclideanLSH:
 def sample_projection_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-projection bucket signatures and band keys of each sample vector."""
     lsh = _euclidean_lsh(EUCLIDEAN_THRESHOLD)
-    signed = lsh.with_bands(lsh.signatures(parsed_samples(spark, base_dir), "sample_id", "features"))
+    signed = lsh.signatures(spread(parsed_samples(spark, base_dir)), "sample_id", "features")
     return signed.select(F.col("id").alias("sample_id"), "signature", "bands")
 
 
 def sample_euclidean_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class 1 / class 2 sample pairs closer than 0.5, found through shared LSH bands."""
-    df = parsed_samples(spark, base_dir)
+    df = spread(parsed_samples(spark, base_dir))
     a = df.where(F.col("label") == 1.0)
     b = df.where(F.col("label") == 2.0)
     pairs = _euclidean_lsh(EUCLIDEAN_THRESHOLD).join(a, b, "sample_id", "sample_id", "features", EUCLIDEAN_THRESHOLD)
@@ -452,14 +453,15 @@ def sample_euclidean_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_euclidean_self_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unordered sample pairs closer than 0.5, each once with the smaller id first."""
-    df = parsed_samples(spark, base_dir)
+    df = spread(parsed_samples(spark, base_dir))
     pairs = _euclidean_lsh(EUCLIDEAN_THRESHOLD).join(df, df, "sample_id", "sample_id", "features",
                                                      EUCLIDEAN_THRESHOLD, self_join=True)
     return pairs.select(F.col("id_a").alias("sample_id_a"), F.col("id_b").alias("sample_id_b"), "distance")
 
 
 def euclidean_neighbors(df: DataFrame, key: list[float], k: int = 2) -> DataFrame:
-    near = _euclidean_lsh(EUCLIDEAN_THRESHOLD).nearest(df, "sample_id", "features", key, k)
+    key_value = F.array(*[F.lit(float(v)) for v in key])
+    near = _euclidean_lsh(EUCLIDEAN_THRESHOLD).nearest(df, "sample_id", "features", key_value, k)
     ranked = near.withColumn("rank", F.row_number().over(Window.orderBy("distance", "id")).cast("int"))
     return ranked.select("rank", F.col("id").alias("sample_id"), "distance")
 
