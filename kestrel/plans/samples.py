@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import lit_array, nearest_center, to_array, to_vector
-from kestrel.operators import supervised
+from kestrel.operators import metrics, supervised
 from kestrel.operators.clustering import kmeans_assign, top_members
-from kestrel.operators.ordering import running_totals
 from kestrel.operators.partitioning import spread
 from kestrel.operators.similarity import EuclideanLSH
 from kestrel.operators.splits import random_split
@@ -69,9 +68,10 @@ SELECT sample_id, [features[2], features[3]] AS sliced FROM parsed
 """
 
 SAMPLE_CENTROID_DISTANCE_SQL = "WITH " + PARSED_SAMPLES_CTE + """,
-c AS (SELECT label, (dense_rank() OVER (ORDER BY label) - 1)::INTEGER AS cluster,
-             list_transform(range(1, 13), lambda p: avg(features[p])) AS center
-      FROM parsed GROUP BY label),
+m AS (SELECT label, pos, avg(x) AS mean
+      FROM (SELECT label, unnest(range(1, 13)) AS pos, unnest(features) AS x FROM parsed) GROUP BY label, pos),
+c AS (SELECT label, (dense_rank() OVER (ORDER BY label) - 1)::INTEGER AS cluster, list(mean ORDER BY pos) AS center
+      FROM m GROUP BY label),
 d AS (SELECT p.sample_id, c.cluster,
              list_sum(list_transform(range(1, 13), lambda i: (p.features[i] - c.center[i]) * (p.features[i] - c.center[i]))) AS dist
       FROM parsed p CROSS JOIN c)
@@ -282,56 +282,14 @@ def samples_logistic_binomial(spark: SparkSession, base_dir: str) -> DataFrame:
     return binary_scores(spark, base_dir)
 
 
-def _threshold_counts(scores: DataFrame) -> DataFrame:
-    """Per distinct probability, descending: running true and false positive counts."""
-    per_score = scores.groupBy("probability").agg(
-        F.sum((F.col("label") == 1.0).cast("long")).alias("pos"),
-        F.sum((F.col("label") != 1.0).cast("long")).alias("neg"),
-    )
-    return running_totals(per_score, ["probability"], {"tp": F.col("pos"), "fp": F.col("neg")}, descending=True)
-
-
-def _class_totals(scores: DataFrame) -> tuple[int, int]:
-    row = scores.agg(
-        F.sum((F.col("label") == 1.0).cast("long")).alias("P"),
-        F.sum((F.col("label") != 1.0).cast("long")).alias("N"),
-    ).first()
-    return int(row["P"] or 0), int(row["N"] or 0)
-
-
 def samples_binomial_roc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact ROC points (with (0,0) and (1,1) added) and the trapezoid AUC on every row.
-
-    The area needs no ordered pass: the segment ending at a threshold with ``pos`` and
-    ``neg`` rows and running true positives ``tp`` adds neg/N * (2*tp - pos)/(2*P).
-    """
-    scores = binary_scores(spark, base_dir)
-    p, n = _class_totals(scores)
-    counts = _threshold_counts(scores)
-    denom = F.lit(float(2 * p * n) if p and n else None).cast("double")
-    area = counts.agg(F.try_divide(F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).cast("double"), denom)
-                      .alias("auc")).first()["auc"]
-    curve = counts.select(
-        F.col("probability").alias("threshold"),
-        (F.col("fp") / F.lit(float(n)) if n else F.lit(None).cast("double")).alias("fpr"),
-        (F.col("tp") / F.lit(float(p)) if p else F.lit(None).cast("double")).alias("tpr"),
-    )
-    ends = spark.createDataFrame([(None, 0.0, 0.0), (None, 1.0, 1.0)], "threshold double, fpr double, tpr double")
-    return curve.unionByName(ends).withColumn("auc", F.lit(area).cast("double"))
+    """Exact ROC points (with (0,0) and (1,1) added) and the trapezoid AUC on every row."""
+    return metrics.roc_curve(binary_scores(spark, base_dir))
 
 
 def samples_best_f1_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold with the best F1 (ties to the larger); stores the model with that threshold."""
-    scores = binary_scores(spark, base_dir)
-    p, _ = _class_totals(scores)
-    counts = _threshold_counts(scores)
-    precision = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
-    recall = F.try_divide(F.col("tp").cast("double"), F.lit(float(p)))
-    stats = counts.select(F.col("probability").alias("threshold"), precision.alias("precision"), recall.alias("recall"))
-    f1 = F.when((F.col("precision") + F.col("recall")) > 0,
-                2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0)
-    best = stats.withColumn("f1", f1).agg(F.max(F.struct("f1", "threshold", "precision", "recall")).alias("b"))
-    result = write_table(best.select("b.threshold", "b.f1", "b.precision", "b.recall"),
+    result = write_table(metrics.best_f1(binary_scores(spark, base_dir)),
                          output_path(spark, "samples", f"best-f1-{_tag(base_dir, 'f1')}"))
     row = result.first()
     if row is not None and row["threshold"] is not None:
