@@ -89,7 +89,7 @@ def test_binarize_and_bucketize_edges(spark):
     df = spark.createDataFrame([(0.5,), (0.5000001,), (float("nan"),), (-3.0,), (0.75,), (1.0,)], "x double")
     out = df.select(binarize(F.col("x"), 0.5).alias("b"),
                     bucketize(F.col("x"), [-math.inf, 0.25, 0.5, 0.75, math.inf]).alias("k")).where(~F.isnan("x"))
-    assert [(r.b, r.k) for r in out.collect()] == [(0.0, 2.0), (1.0, 2.0), (0.0, 0.0), (0.0, 3.0), (1.0, 3.0)]
+    assert [(r.b, r.k) for r in out.collect()] == [(0.0, 2.0), (1.0, 2.0), (0.0, 0.0), (1.0, 3.0), (1.0, 3.0)]
     assert df.where(F.isnan("x")).select(binarize(F.col("x"), 0.5).alias("b")).first().b == 0.0
 
 

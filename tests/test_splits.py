@@ -60,3 +60,17 @@ def test_holdout_numbers_within_group(spark):
     second = holdout_by_sequence(df, ["user"], ["ts", "movie"], 11, 20).toPandas()
     both = out.merge(second, on=["user", "movie"])
     assert not ((both.split_x == "test") & (both.split_y == "test")).any()
+
+
+def test_sequence_splits_oversized_group_exactly(spark):
+    from kestrel.operators.splits import sequence_within
+
+    rnd = random.Random(9)
+    # One made-up user holds most rows, with many ties on the timestamp.
+    rows = [(0, m, rnd.randint(0, 50)) for m in range(3000)] + [(u, m, rnd.randint(0, 50)) for u in range(1, 30) for m in range(20)]
+    df = spark.createDataFrame(rows, "user long, movie long, ts long").repartition(5)
+    out = sequence_within(df, ["user"], ["ts", "movie"], hot_rows=500).toPandas()
+    assert len(out) == len(rows)
+    for _, grp in out.groupby("user"):
+        grp = grp.sort_values(["ts", "movie"])
+        assert grp.seq.tolist() == list(range(1, len(grp) + 1))
