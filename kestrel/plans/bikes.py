@@ -82,7 +82,9 @@ def design_matrix_of(hours: DataFrame) -> DataFrame:
     """
     used = CATEGORICAL + MEASURES + ["casual", "registered"]
     clean = hours.dropna(subset=used)
-    codes = dictionary_values(category_dictionary(clean, CATEGORICAL), CATEGORICAL)
+    # Codes come from every row (the same dictionary as bike_category_dictionary), so a
+    # value seen only on a row with a missing measure still has its column.
+    codes = dictionary_values(category_dictionary(hours, CATEGORICAL), CATEGORICAL)
     blocks = []
     for c in CATEGORICAL:
         blocks.extend(one_hot_block(F.col(c), codes[c]))

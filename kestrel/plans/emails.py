@@ -14,8 +14,9 @@ from kestrel.functions.vectors import to_array
 from kestrel.operators import text
 from kestrel.operators.partitioning import spread
 from kestrel.operators.similarity import JaccardLSH
+from kestrel.sources.delimited import read_labeled_text, write_labeled_text
 from kestrel.sources.tables import read_table, table_path
-from kestrel.workspace import fingerprint, load_model, output_path, write_table
+from kestrel.workspace import fingerprint, fresh_path, load_model, output_path, write_table
 
 NUM_BUCKETS = 1000
 FIXED_VOCABULARY = ["the", "and", "you"]
@@ -32,6 +33,11 @@ SELECT msg_id,
 FROM emails
 """
 
+EMAIL_LABELED_TEXT_UNION_SQL = """
+SELECT regexp_replace(coalesce(body, ''), '[\r\n]+', ' ', 'g') AS text, label::DOUBLE AS label
+FROM emails WHERE label IS NOT NULL
+"""
+
 EMAIL_FIXED_VOCAB_COUNTS_SQL = """
 WITH t AS (SELECT msg_id, regexp_extract_all(lower(body), '[\\pL\\pN_\\p{Mn}\\p{Mc}\\p{Pc}]+') AS tokens
            FROM emails WHERE body IS NOT NULL),
@@ -43,7 +49,9 @@ FROM t CROSS JOIN v
 
 
 def emails(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "emails")
+    """The emails table, spread over the cluster when it arrives in few splits (tokenising
+    long bodies is the heavy part of every email job)."""
+    return spread(read_table(spark, base_dir, "emails"))
 
 
 def _tag(base_dir: str, *params) -> str:
@@ -76,7 +84,7 @@ def email_stop_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def email_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word trigrams of the regex tokens, joined by single spaces."""
-    tokens = spread(email_regex_tokens(spark, base_dir))
+    tokens = email_regex_tokens(spark, base_dir)
     staged = tokens.withColumn("_t", F.coalesce("tokens", F.array().cast("array<string>")))
     grams = NGram(n=3, inputCol="_t", outputCol="_g").transform(staged)
     return grams.select("msg_id", F.when(F.col("tokens").isNotNull(), F.col("_g")).alias("trigrams"))
@@ -96,8 +104,9 @@ def email_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The IDF table has one row per bucket, bounded by the bucket count, so it is broadcast.
     """
-    counts = _term_counts(spark, base_dir)
-    n_docs = emails(spark, base_dir).where(F.col("body").isNotNull()).count()
+    # Written once: the IDF aggregation and the final join both read it.
+    counts = write_table(_term_counts(spark, base_dir), output_path(spark, "emails", f"term-counts-{_tag(base_dir)}"))
+    n_docs = read_table(spark, base_dir, "emails").where(F.col("body").isNotNull()).count()
     idf = text.idf_weights(counts, "msg_id", "bucket", n_docs)
     return counts.join(F.broadcast(idf), "bucket").select(
         "msg_id", "bucket", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
@@ -145,6 +154,18 @@ def email_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.naive_bayes_scores(test_counts, unlabelled, "msg_id", priors, weights)
 
 
+def email_labeled_text_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled emails exported as one text folder per class, read back with the folder's
+    label and concatenated into one training table (text, label), duplicates kept."""
+    labelled = emails(spark, base_dir).where(F.col("label").isNotNull())
+    parts = []
+    for value in (1, 0):
+        path = fresh_path(spark, "emails", f"class-{value}-text-{_tag(base_dir)}")
+        write_labeled_text(labelled.where(F.col("label") == value), path, "body")
+        parts.append(read_labeled_text(spark, path, float(value)))
+    return parts[0].unionByName(parts[1])
+
+
 def spam_pipeline() -> Pipeline:
     """Null-safe text, whitespace tokens, 1000 hashed term counts, logistic regression."""
     return Pipeline(stages=[
@@ -198,9 +219,13 @@ def spam_scores_from_saved_model(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def word_sets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """msg_id, label and the distinct regex tokens of each email with a non-empty set."""
-    rows = spread(emails(spark, base_dir)).select("msg_id", "label", F.array_distinct(word_tokens("body")).alias("tokens"))
-    return rows.where(F.col("tokens").isNotNull() & (F.size("tokens") > 0))
+    """msg_id, label and the distinct regex tokens of each email.
+
+    Null bodies and empty sets are kept here and skipped by the signature step (they
+    have no MinHash and so never pair); filtering them here would let Spark push the
+    tokenising filter below the spread and run it in the scan task.
+    """
+    return emails(spark, base_dir).select("msg_id", "label", F.array_distinct(word_tokens("body")).alias("tokens"))
 
 
 def email_minhash_signature(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +261,7 @@ def jaccard_neighbors(sets: DataFrame, key: list[str], k: int = 2) -> DataFrame:
 def email_jaccard_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two emails nearest to the word set of the email with the smallest msg_id."""
     sets = word_sets(spark, base_dir)
-    first = sets.orderBy("msg_id").select("tokens").first()
+    first = sets.where(F.size("tokens") > 0).orderBy("msg_id").select("tokens").first()
     if first is None:
         return spark.createDataFrame([], "rank int, msg_id bigint, distance double")
     return jaccard_neighbors(sets, list(first["tokens"]), 2)

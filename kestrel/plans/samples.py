@@ -20,9 +20,10 @@ from kestrel.operators.clustering import kmeans_assign, top_members
 from kestrel.operators.partitioning import spread
 from kestrel.operators.similarity import EuclideanLSH
 from kestrel.operators.splits import random_split
+from kestrel.sources.delimited import read_labeled_vectors, write_labeled_vectors
 from kestrel.sources.libsvm import parse_libsvm
 from kestrel.sources.tables import read_table, table_path
-from kestrel.workspace import fingerprint, output_path, read_if_present, write_table
+from kestrel.workspace import fingerprint, fresh_path, output_path, read_if_present, stored_table, write_table
 
 WIDTH = 12
 SEED = 42
@@ -53,6 +54,8 @@ parsed AS (SELECT sample_id, CAST(lab AS DOUBLE) AS label,
 
 SAMPLES_READ_LIBSVM_SQL = "WITH " + PARSED_SAMPLES_CTE + "SELECT sample_id, label, features FROM parsed"
 
+SAMPLES_DENSE_TEXT_ROUNDTRIP_SQL = "WITH " + PARSED_SAMPLES_CTE + "SELECT label, features FROM parsed"
+
 SAMPLE_FEATURE_STATS_SQL = "WITH " + PARSED_SAMPLES_CTE + """
 SELECT pos::INTEGER AS pos, count(*)::BIGINT AS n, avg(x) AS mean, var_samp(x) AS variance
 FROM (SELECT unnest(range(1, 13)) AS pos, unnest(features) AS x FROM parsed)
@@ -80,12 +83,20 @@ SELECT sample_id, arg_min(cluster, (dist, cluster)) AS cluster, min(dist) AS dis
 
 
 def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_libsvm(read_table(spark, base_dir, "samples"), WIDTH)
+    """Every sample line with its parse; lines are spread over the cluster before parsing."""
+    return parse_libsvm(spread(read_table(spark, base_dir, "samples")), WIDTH)
 
 
 def parsed_samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Well-formed samples: sample_id, label, features (12 doubles)."""
-    return parsed_lines(spark, base_dir).where("well_formed").select("sample_id", "label", "features")
+    """Well-formed samples: sample_id, label, features (12 doubles).
+
+    Parsed once per session and stored as a table: model fits read their input several
+    times (indexers, training passes, scoring), and reading stored rows is cheaper than
+    re-parsing text each time.
+    """
+    path = output_path(spark, "samples", f"parsed-{_tag(base_dir, 'parse', WIDTH)}")
+    return stored_table(spark, path, lambda: parsed_lines(spark, base_dir).where("well_formed").select(
+        "sample_id", "label", "features"))
 
 
 def _tag(base_dir: str, *params) -> str:
@@ -98,8 +109,18 @@ def samples_read_libsvm(spark: SparkSession, base_dir: str) -> DataFrame:
     tag = _tag(base_dir, "parse")
     write_table(lines.where(~F.col("well_formed")).select("sample_id", "line"),
                 output_path(spark, "samples", f"quarantine-{tag}"))
-    return write_table(lines.where("well_formed").select("sample_id", "label", "features"),
-                       output_path(spark, "samples", f"parsed-{tag}"))
+    return parsed_samples(spark, base_dir)
+
+
+def samples_dense_text_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export parsed samples as ``label,f1 ... f12`` lines and read them back strictly.
+
+    The layout has no key, so the result is the multiset of (label, features) rows,
+    equal to the parsed samples.
+    """
+    path = fresh_path(spark, "samples", f"dense-text-{_tag(base_dir)}")
+    write_labeled_vectors(parsed_samples(spark, base_dir), path)
+    return read_labeled_vectors(spark, path)
 
 
 def sample_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,3 +42,39 @@ def read_delimited(spark: SparkSession, path: str, sep: str, ddl: str) -> DataFr
     bad = F.raise_error(F.concat(F.lit("malformed delimited line: "), F.col("value")))
     staged = spark.read.text(path).select(F.when(checks, parts).otherwise(bad).alias("_p"))
     return staged.select(*[F.element_at("_p", i + 1).cast(typ).alias(name) for i, (name, typ) in enumerate(fields)])
+
+
+def write_labeled_vectors(df: DataFrame, path: str, label: str = "label", features: str = "features") -> None:
+    """Write ``label,f1 f2 ...`` lines: the label, a comma, then space-separated values."""
+    values = F.array_join(F.transform(F.col(features), lambda v: v.cast("string")), " ")
+    df.select(F.concat(F.col(label).cast("string"), F.lit(","), values).alias("value")).write.mode(
+        "errorifexists").text(path)
+
+
+def read_labeled_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``label,f1 f2 ...`` lines as (label double, features array<double>).
+
+    A line without the comma, or with a value that is not a number, fails the job.
+    """
+    number = _SYNTAX["double"]
+    parts = F.split(F.col("value"), ",", 2)
+    values = F.split(F.element_at(parts, 2), " ", -1)
+    ok = (F.size(parts) == 2) & F.element_at(parts, 1).rlike(number) & F.forall(values, lambda v: v.rlike(number))
+    bad = F.raise_error(F.concat(F.lit("malformed labelled vector line: "), F.col("value")))
+    staged = spark.read.text(path).select(F.when(ok, F.col("value")).otherwise(bad).alias("value"))
+    parts = F.split(F.col("value"), ",", 2)
+    return staged.select(
+        F.element_at(parts, 1).cast("double").alias("label"),
+        F.transform(F.split(F.element_at(parts, 2), " ", -1), lambda v: v.cast("double")).alias("features"),
+    )
+
+
+def write_labeled_text(df: DataFrame, path: str, text: str) -> None:
+    """Write one document per line (line breaks inside a document become spaces)."""
+    df.select(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\r\n]+", " ").alias("value")).write.mode(
+        "errorifexists").text(path)
+
+
+def read_labeled_text(spark: SparkSession, path: str, label: float) -> DataFrame:
+    """Read one document per line and attach the folder's class label: (text, label)."""
+    return spark.read.text(path).select(F.col("value").alias("text"), F.lit(float(label)).alias("label"))

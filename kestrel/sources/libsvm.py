@@ -25,33 +25,43 @@ def parse_libsvm(df: DataFrame, width: int, line: str = "line") -> DataFrame:
     token is the label; each later token must be ``i:v`` with integer i in 1..width,
     indices strictly ascending and v a finite number.  Position i-1 of ``features``
     holds v, all other positions 0.  ``label`` and ``features`` are null on malformed lines.
+
+    The shape of the whole line is checked with one regular expression and the index
+    rules with array functions (sort, distinct, min, max), so each line is split once
+    and no per-element lambda re-reads the split.
     """
     text = F.regexp_replace(F.col(line), r"\s+$", "")
-    toks = F.split(text, " ", -1)
-    label_tok = F.element_at(toks, 1)
-    rest = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-    idx = F.transform(rest, lambda t: F.substring_index(t, ":", 1).try_cast("int"))
-    vals = F.transform(rest, lambda t: F.substring_index(t, ":", -1).try_cast("double"))
-    shape_ok = F.forall(rest, lambda t: t.rlike(f"^[0-9]+:{NUMBER}$"))
-    range_ok = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= width))
-    ascending = F.forall(
-        F.sequence(F.lit(2), F.greatest(F.size(idx), F.lit(2))),
-        lambda k: (F.size(idx) < 2) | (F.element_at(idx, k) > F.element_at(idx, k - 1)),
-    )
-    values_ok = F.forall(vals, _finite)
-    label_value = label_tok.try_cast("double")
-    label_ok = label_tok.isNotNull() & label_tok.rlike(f"^{NUMBER}$") & _finite(label_value)
-    ok = F.coalesce(label_ok & shape_ok & range_ok & ascending & values_ok, F.lit(False))
-    dense = F.aggregate(
-        F.arrays_zip(idx.alias("i"), vals.alias("v")),
-        F.array_repeat(F.lit(0.0), width),
-        lambda acc, pv: F.transform(acc, lambda x, j: F.when(j + 1 == pv["i"], pv["v"]).otherwise(x)),
+    staged = df.select("*", text.alias("_text"))
+    shape = f"^{NUMBER}( [0-9]+:{NUMBER})*$"
+    staged = staged.select(
+        "*",
+        F.coalesce(F.col("_text").rlike(shape), F.lit(False)).alias("_shape"),
+        F.split(F.col("_text"), " ", -1).alias("_toks"),
     )
-    return df.select(
+    rest = F.slice(F.col("_toks"), 2, F.greatest(F.size("_toks") - 1, F.lit(0)))
+    staged = staged.select(
         "*",
-        F.when(ok, label_value).alias("label"),
-        F.when(ok, dense).alias("features"),
-        ok.alias("well_formed"),
+        F.element_at("_toks", 1).try_cast("double").alias("_label"),
+        F.transform(rest, lambda t: F.substring_index(t, ":", 1).try_cast("int")).alias("_idx"),
+        F.transform(rest, lambda t: F.substring_index(t, ":", -1).try_cast("double")).alias("_vals"),
+    )
+    idx, vals = F.col("_idx"), F.col("_vals")
+    indices_ok = (F.size(idx) == 0) | (
+        F.forall(idx, lambda i: i.isNotNull())
+        & (F.array_min(idx) >= 1) & (F.array_max(idx) <= width)
+        & (F.size(F.array_distinct(idx)) == F.size(idx)) & (F.array_sort(idx) == idx)
+    )
+    values_ok = F.forall(vals, _finite)
+    ok = F.col("_shape") & _finite(F.col("_label")) & F.coalesce(indices_ok & values_ok, F.lit(False))
+    staged = staged.select("*", ok.alias("well_formed"))
+    lookup = F.when(F.col("well_formed"), F.map_from_arrays(idx, vals))
+    staged = staged.select("*", lookup.alias("_map"))
+    dense = F.array(*[F.coalesce(F.element_at("_map", F.lit(p)), F.lit(0.0)) for p in range(1, width + 1)])
+    return staged.select(
+        *df.columns,
+        F.when(F.col("well_formed"), F.col("_label")).alias("label"),
+        F.when(F.col("well_formed"), dense).alias("features"),
+        "well_formed",
     )
 
 

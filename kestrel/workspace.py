@@ -93,7 +93,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def stored_table(spark: SparkSession, path: str, build) -> DataFrame:
-    """Return the table at ``path``, building and writing it first if it is missing."""
+    """Return the table at ``path``, building and writing it first if it is missing.
+
+    Used for intermediates that several jobs of one session read (parsed inputs,
+    current ratings, factor tables); their paths carry a fingerprint of the input path
+    and parameters, so inputs are assumed not to change during a session.
+    """
     existing = read_if_present(spark, path)
     if existing is not None:
         return existing
