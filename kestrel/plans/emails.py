@@ -141,15 +141,23 @@ def email_word2vec(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def email_naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Multinomial naive Bayes on letter-run word counts: spam scores of unlabelled emails."""
+    """Multinomial naive Bayes on letter-run word counts: spam scores of unlabelled emails.
+
+    Word counts per (email, word) are written once; the vocabulary, the class totals
+    and the scoring join all read that table instead of tokenising the bodies again.
+    """
     rows = emails(spark, base_dir).select(
         "msg_id", "label", F.regexp_extract_all(F.lower("body"), F.lit(r"\p{L}+"), 0).alias("tokens")
     )
-    counts = text.token_counts(rows.where(F.col("tokens").isNotNull()), "msg_id", "tokens")
-    labelled = rows.where(F.col("label").isNotNull()).select("msg_id", "label")
+    counts = write_table(
+        text.token_counts(rows.where(F.col("tokens").isNotNull()), "msg_id", "tokens"),
+        output_path(spark, "emails", f"letter-word-counts-{_tag(base_dir)}"),
+    )
+    keys = read_table(spark, base_dir, "emails").select("msg_id", "label")
+    labelled = keys.where(F.col("label").isNotNull())
     train_counts = counts.join(labelled.select("msg_id"), "msg_id")
     priors, weights = text.naive_bayes_model(train_counts, labelled, "msg_id")
-    unlabelled = rows.where(F.col("label").isNull()).select("msg_id")
+    unlabelled = keys.where(F.col("label").isNull()).select("msg_id")
     test_counts = counts.join(unlabelled, "msg_id")
     return text.naive_bayes_scores(test_counts, unlabelled, "msg_id", priors, weights)
 
