@@ -1,11 +1,12 @@
 """Global running counts and sums without funnelling rows through one task.
 
 A window ordered over a whole table (``Window.orderBy`` with no partition) sends every
-row to a single task.  Here the table is first cut into value ranges of its leading
-order column (cut points from ``approxQuantile``, a bounded list), each range is
-numbered by its own window, and each range's total is added as an offset taken from a
-table with one row per range.  Rows with equal leading values always share a range,
-so the result equals the single-window answer.
+row to a single task.  ``running_totals`` cuts the table into value ranges of its
+leading order column (cut points from ``approxQuantile``, a bounded list), sums inside
+each range with its own window, and adds each range's predecessors' totals from a
+table with one row per range; rows with equal leading values share a range, so the
+result equals the single-window answer.  ``global_row_number`` uses Spark's range
+partitioner on the whole order instead, so a heavily repeated leading value is split.
 """
 
 from __future__ import annotations
@@ -69,5 +70,30 @@ def running_totals(
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number") -> DataFrame:
-    """1-based position of each row in the total order ``order``."""
-    return running_totals(df, order, {name: F.lit(1)}).withColumn(name, F.col(name).cast("long"))
+    """1-based position of each row in the total order ``order`` (include a unique key).
+
+    Spark's range partitioner cuts the composite order into contiguous partitions (it
+    samples the whole key, so even one leading value shared by a third of the rows is
+    split by the later columns).  Rows are sorted inside their partition and tagged with
+    the partition id and ``monotonically_increasing_id``; the tagged rows are written
+    once so both stay fixed, and each row's number is its position in its partition
+    plus the sizes of the earlier partitions (a table with one row per partition).
+    """
+    from kestrel.workspace import fresh_path, write_table
+
+    spark = df.sparkSession
+    n = _range_count(spark)
+    tagged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    stored = write_table(tagged, fresh_path(spark, "ordering", "numbered"))
+    sizes = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition, so broadcasting it is safe.
+    out = stored.join(F.broadcast(offsets), "_pid")
+    number = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
+    return out.withColumn(name, number.cast("long")).drop("_pid", "_mid", "_first", "_offset")

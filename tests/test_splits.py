@@ -74,3 +74,12 @@ def test_sequence_splits_oversized_group_exactly(spark):
     for _, grp in out.groupby("user"):
         grp = grp.sort_values(["ts", "movie"])
         assert grp.seq.tolist() == list(range(1, len(grp) + 1))
+
+
+def test_row_number_with_one_dominant_leading_value(spark):
+    # Made-up rows: a third share one timestamp, so ties must be split by the key.
+    rows = [(i, 7 if i % 3 == 0 else i, 0.0) for i in range(1200)]
+    df = spark.createDataFrame(rows, "id long, ts long, v double").repartition(5)
+    got = {r.id: r.row_number for r in global_row_number(df, ["ts", "id"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == {r[0]: k + 1 for k, r in enumerate(ordered)}
