@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.dedup import current_ratings as latest_valid
+from kestrel.operators.partitioning import spread
 from kestrel.operators.splits import consecutive_folds, holdout_by_sequence, random_split
 from kestrel.operators.upsert import LatestByKeyTable
 from kestrel.sources.delimited import read_delimited, write_delimited
@@ -61,7 +62,7 @@ def _tag(base_dir: str, *params) -> str:
 
 def current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid ratings, latest per (user_id, movie_id) by rated_ts then loaded_at."""
-    return latest_valid(read_table(spark, base_dir, "ratings"))
+    return latest_valid(spread(read_table(spark, base_dir, "ratings")))
 
 
 def ratings_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
