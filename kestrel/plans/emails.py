@@ -24,27 +24,48 @@ SEED = 42
 JACCARD_THRESHOLD = 0.6
 SPAM_PARAMS = dict(maxIter=10, regParam=0.001)
 
-EMAIL_TOKEN_COUNTS_SQL = """
+# DuckDB statements over a view named emails.  Whitespace is the Java class [ \t\n\x0B\f\r];
+# word characters are letters, letter numbers, marks, decimal digits and connectors.
+EMAIL_TOKENS_SQL = """
 SELECT msg_id,
        CASE WHEN body IS NULL THEN NULL
-            WHEN body = '' THEN 1
-            ELSE len(string_split_regex(regexp_replace(lower(body), '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]'))
-       END::INTEGER AS n_tokens
+            WHEN body = '' THEN ['']
+            WHEN regexp_replace(lower(body), '[ \\t\\n\\x0B\\f\\r]+$', '') = '' THEN []::VARCHAR[]
+            ELSE string_split_regex(regexp_replace(lower(body), '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]')
+       END AS tokens
 FROM emails
 """
 
+EMAIL_TOKEN_COUNTS_SQL = "SELECT msg_id, len(tokens)::INTEGER AS n_tokens FROM (" + EMAIL_TOKENS_SQL + ")"
+
+EMAIL_REGEX_TOKENS_SQL = """
+SELECT msg_id, regexp_extract_all(lower(body), '[\\pL\\p{Nl}\\p{Nd}\\p{Mn}\\p{Mc}\\p{Me}\\p{Pc}]+') AS tokens FROM emails
+"""
+
+EMAIL_TRIGRAMS_SQL = """
+SELECT msg_id,
+       CASE WHEN tokens IS NULL THEN NULL
+            WHEN len(tokens) < 3 THEN []::VARCHAR[]
+            ELSE list_transform(range(1, len(tokens) - 1), lambda i: array_to_string(tokens[i:i + 2], ' '))
+       END AS trigrams
+FROM (""" + EMAIL_REGEX_TOKENS_SQL + ")"
+
+EMAIL_COUNT_VECTORS_SQL = """
+WITH t AS (SELECT msg_id, unnest(tokens) AS term FROM (""" + EMAIL_REGEX_TOKENS_SQL + """)),
+c AS (SELECT msg_id, term, count(*) AS n FROM t GROUP BY msg_id, term),
+v AS (SELECT term FROM c GROUP BY term HAVING count(*) >= 2 ORDER BY sum(n) DESC, term LIMIT 3)
+SELECT c.msg_id, c.term, c.n::DOUBLE AS "count" FROM c JOIN v USING (term)
+"""
+
 EMAIL_LABELED_TEXT_UNION_SQL = """
 SELECT regexp_replace(coalesce(body, ''), '[\r\n]+', ' ', 'g') AS text, label::DOUBLE AS label
 FROM emails WHERE label IS NOT NULL
 """
 
 EMAIL_FIXED_VOCAB_COUNTS_SQL = """
-WITH t AS (SELECT msg_id, regexp_extract_all(lower(body), '[\\pL\\pN_\\p{Mn}\\p{Mc}\\p{Pc}]+') AS tokens
-           FROM emails WHERE body IS NOT NULL),
-v AS (SELECT * FROM (VALUES ('the', 0), ('and', 1), ('you', 2)) AS v(term, pos))
-SELECT t.msg_id, v.term, v.pos::INTEGER AS pos,
-       len(list_filter(t.tokens, lambda x: x = v.term))::DOUBLE AS "count"
-FROM t CROSS JOIN v
+SELECT msg_id, term, pos::INTEGER AS pos, len(list_filter(tokens, lambda x: x = term))::DOUBLE AS "count"
+FROM (SELECT msg_id, tokens, unnest(['the', 'and', 'you']) AS term, unnest([0, 1, 2]) AS pos
+      FROM (""" + EMAIL_REGEX_TOKENS_SQL + """) WHERE tokens IS NOT NULL)
 """
 
 

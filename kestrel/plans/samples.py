@@ -73,12 +73,21 @@ SELECT sample_id, [features[2], features[3]] AS sliced FROM parsed
 SAMPLE_CENTROID_DISTANCE_SQL = "WITH " + PARSED_SAMPLES_CTE + """,
 m AS (SELECT label, pos, avg(x) AS mean
       FROM (SELECT label, unnest(range(1, 13)) AS pos, unnest(features) AS x FROM parsed) GROUP BY label, pos),
-c AS (SELECT label, (dense_rank() OVER (ORDER BY label) - 1)::INTEGER AS cluster, list(mean ORDER BY pos) AS center
-      FROM m GROUP BY label),
-d AS (SELECT p.sample_id, c.cluster,
-             list_sum(list_transform(range(1, 13), lambda i: (p.features[i] - c.center[i]) * (p.features[i] - c.center[i]))) AS dist
-      FROM parsed p CROSS JOIN c)
-SELECT sample_id, arg_min(cluster, (dist, cluster)) AS cluster, min(dist) AS dist FROM d GROUP BY sample_id
+c AS (SELECT label, list(mean ORDER BY pos) AS center FROM m GROUP BY label),
+cl AS (SELECT list({'cluster': cluster, 'center': center} ORDER BY cluster) AS cs
+       FROM (SELECT (row_number() OVER (ORDER BY label) - 1)::INTEGER AS cluster, center FROM c)),
+d AS (SELECT sample_id, list_min(list_transform((SELECT cs FROM cl), lambda k: {
+        'dist': list_sum(list_transform(range(1, 13), lambda i: (features[i] - k.center[i]) * (features[i] - k.center[i]))),
+        'cluster': k.cluster})) AS best
+      FROM parsed)
+SELECT sample_id, best.cluster AS cluster, best.dist AS dist FROM d
+"""
+
+SAMPLE_CLUSTER_TOP_MEMBERS_SQL = """
+SELECT cluster, rank::INTEGER AS rank, sample_id, dist FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY dist, sample_id) AS rank
+  FROM (""" + SAMPLE_CENTROID_DISTANCE_SQL + """)
+) WHERE rank <= 20
 """
 
 

@@ -22,6 +22,27 @@ SELECT u.user_id, r.occupation_index, u.occupation AS occupation_label FROM user
 """
 
 
+OCCUPATION_ONE_HOT_SQL = """
+WITH f AS (SELECT occupation, count(*) AS n FROM users GROUP BY occupation),
+r AS (SELECT occupation, row_number() OVER (ORDER BY n DESC, occupation) - 1 AS idx, count(*) OVER () AS c FROM f)
+SELECT u.user_id, r.idx::DOUBLE AS occupation_index,
+       list_transform(range(0, r.c - 1), lambda j: CASE WHEN j = r.idx THEN 1.0 ELSE 0.0 END) AS vec
+FROM users u JOIN r USING (occupation)
+"""
+
+USER_AGE_FORMULA_SQL = """
+WITH a AS (SELECT * FROM users WHERE age IS NOT NULL),
+g AS (SELECT gender, row_number() OVER (ORDER BY n DESC, gender) - 1 AS gi, count(*) OVER () AS gc
+      FROM (SELECT gender, count(*) AS n FROM a GROUP BY gender)),
+o AS (SELECT occupation, row_number() OVER (ORDER BY n DESC, occupation) - 1 AS oi, count(*) OVER () AS oc
+      FROM (SELECT occupation, count(*) AS n FROM a GROUP BY occupation))
+SELECT a.user_id, a.age::DOUBLE AS label,
+       list_concat(list_transform(range(0, g.gc - 1), lambda j: CASE WHEN j = g.gi THEN 1.0 ELSE 0.0 END),
+                   list_transform(range(0, o.oc - 1), lambda j: CASE WHEN j = o.oi THEN 1.0 ELSE 0.0 END)) AS features
+FROM a JOIN g USING (gender) JOIN o USING (occupation)
+"""
+
+
 def occupation_labels(spark: SparkSession, base_dir: str) -> list[str]:
     """Occupation names in index order (descending frequency, ties by code point), stored once."""
     path = output_path(spark, "users", f"occupation-labels-{fingerprint(table_path(base_dir, 'users'))}")
