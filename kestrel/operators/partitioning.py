@@ -13,7 +13,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already arrive in many splits and are returned unchanged, so no shuffle is added
     at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
+        return df
+    if current < target:
         return df.repartition(target)
     return df

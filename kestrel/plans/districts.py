@@ -69,16 +69,19 @@ def district_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def district_standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feature divided by its sample standard deviation (0 where that is 0), no centring."""
     kept, _ = assembled(spark, base_dir)
     return scaling.standard_scale(kept, "features").select("district_id", "scaled")
 
 
 def district_min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feature rescaled linearly onto 0..1 (0.5 for a constant feature)."""
     kept, _ = assembled(spark, base_dir)
     return scaling.min_max_scale(kept, "features").select("district_id", "scaled")
 
 
 def district_max_abs_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feature divided by its largest absolute value (zeros stay zero)."""
     kept, _ = assembled(spark, base_dir)
     return scaling.max_abs_scale(kept, "features").select("district_id", "scaled")
 

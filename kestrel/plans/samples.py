@@ -396,10 +396,12 @@ def _regress_job(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
 
 
 def samples_decision_tree_regress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regression tree (variance, depth 5) with detected categorical positions on a 70/30 split."""
     return _regress_job(spark, base_dir, "tree")
 
 
 def samples_random_forest_regress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random forest regression of 20 trees with detected categorical positions on a 70/30 split."""
     return _regress_job(spark, base_dir, "forest")
 
 
