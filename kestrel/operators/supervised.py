@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +77,3 @@ def tree_nodes(spark: SparkSession, tree_model, path: str, model_name: str) -> D
         F.when(~leaf & ~continuous, F.col("split.leftCategoriesOrThreshold")).alias("categories"),
         F.col("prediction").cast("double").alias("prediction"),
     )
-
-
-__all__ = [
-    "DecisionTreeClassifier", "RandomForestClassifier", "DecisionTreeRegressor", "RandomForestRegressor",
-    "fit_indexed_classifier", "classify", "fit_indexed_regressor", "accuracy_table", "rmse_table", "tree_nodes",
-]

@@ -9,12 +9,13 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.feature import DCT, ElementwiseProduct, Normalizer, VectorAssembler, VectorIndexer, VectorSlicer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import lit_array, nearest_center, to_array, to_vector
+from kestrel.functions.vectors import nearest_center, to_array, to_vector
 from kestrel.operators import metrics, supervised
 from kestrel.operators.clustering import kmeans_assign, top_members
 from kestrel.operators.partitioning import spread
@@ -173,8 +174,6 @@ def samples_slice_vector(spark: SparkSession, base_dir: str) -> DataFrame:
 def samples_elementwise_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """First three features times the weights [0, 1, 2]."""
     df = parsed_samples(spark, base_dir).select("sample_id", to_vector(F.slice("features", 1, 3)).alias("vec"))
-    from pyspark.ml.linalg import Vectors
-
     out = ElementwiseProduct(scalingVec=Vectors.dense([0.0, 1.0, 2.0]), inputCol="vec", outputCol="_p").transform(df)
     return out.select("sample_id", to_array("_p").alias("scaled"))
 

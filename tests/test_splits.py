@@ -2,7 +2,6 @@
 
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import global_row_number, running_totals
