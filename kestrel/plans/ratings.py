@@ -3,6 +3,7 @@ current-rating table, seeded and ordered splits, and delimited text round trips.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +83,20 @@ def ratings_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.col("_user_ok").isNull(), "unknown user")
         .when(F.col("_movie_ok").isNull(), "unknown movie")
     )
-    tagged = checked.withColumn("reason", reason)
-    tag = _tag(base_dir, "validate")
-    write_table(tagged.where(F.col("reason").isNotNull()).select("user_id", "movie_id", "rating", "rated_ts", "loaded_at", "reason"),
-                output_path(spark, "ratings", f"quarantine-{tag}"))
-    valid = tagged.where(F.col("reason").isNull()).select(
-        "user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"), "loaded_at"
-    ).distinct()
-    return write_table(valid, output_path(spark, "ratings", f"validated-{tag}"))
+    # Both outputs come from one scan and join: the tagged rows are kept (memory, then
+    # disk) for the two writes and released before returning.  Lost blocks are
+    # recomputed from the inputs.
+    tagged = checked.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tag = _tag(base_dir, "validate")
+        write_table(tagged.where(F.col("reason").isNotNull()).select("user_id", "movie_id", "rating", "rated_ts", "loaded_at", "reason"),
+                    output_path(spark, "ratings", f"quarantine-{tag}"))
+        valid = tagged.where(F.col("reason").isNull()).select(
+            "user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"), "loaded_at"
+        ).distinct()
+        return write_table(valid, output_path(spark, "ratings", f"validated-{tag}"))
+    finally:
+        tagged.unpersist()
 
 
 def current_table(spark: SparkSession, path: str) -> LatestByKeyTable:

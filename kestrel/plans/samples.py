@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier,
 )
@@ -115,11 +116,15 @@ def _tag(base_dir: str, *params) -> str:
 
 def samples_read_libsvm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse LIBSVM lines; malformed lines go to a quarantine table, parsed rows to a table."""
-    lines = parsed_lines(spark, base_dir)
-    tag = _tag(base_dir, "parse")
-    write_table(lines.where(~F.col("well_formed")).select("sample_id", "line"),
-                output_path(spark, "samples", f"quarantine-{tag}"))
-    return parsed_samples(spark, base_dir)
+    lines = parsed_lines(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tag = _tag(base_dir, "parse")
+        write_table(lines.where(~F.col("well_formed")).select("sample_id", "line"),
+                    output_path(spark, "samples", f"quarantine-{tag}"))
+        path = output_path(spark, "samples", f"parsed-{_tag(base_dir, 'parse', WIDTH)}")
+        return stored_table(spark, path, lambda: lines.where("well_formed").select("sample_id", "label", "features"))
+    finally:
+        lines.unpersist()
 
 
 def samples_dense_text_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
