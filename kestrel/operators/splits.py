@@ -53,7 +53,7 @@ def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, col: str
     Block sizes differ by at most one, the larger blocks first; folds are numbered 1..k.
     """
     numbered = global_row_number(df, order, "_rn")
-    n = df.count()
+    n = numbered.count()
     q, r = divmod(n, k)
     i = F.col("_rn") - 1
     big = F.lit(r * (q + 1))

@@ -131,8 +131,7 @@ def ratings_random_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def ratings_kfold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five consecutive folds of the current ratings ordered by rated_ts, user_id, movie_id."""
     cur = current_ratings(spark, base_dir).select("user_id", "movie_id", "rating", "rated_ts")
-    stored = write_table(cur, output_path(spark, "ratings", f"current-for-folds-{_tag(base_dir)}"))
-    folds = consecutive_folds(stored, ["rated_ts", "user_id", "movie_id"], k=5)
+    folds = consecutive_folds(cur, ["rated_ts", "user_id", "movie_id"], k=5)
     return folds.select("user_id", "movie_id", "rating", "rated_ts", "fold")
 
 
