@@ -16,7 +16,9 @@ def hashed_term_counts(df: DataFrame, key: str, tokens: str, num_features: int)
     """(key, bucket, tf): term counts per hash bucket (MurmurHash3 x86_32, seed 42, UTF-8).
 
     Rows with null or empty token arrays produce nothing.  The bucket vector is
-    expanded to its non-zero entries, so downstream work is keyed by bucket.
+    expanded to its non-zero entries, so downstream work is keyed by bucket.  The
+    expansion walks all ``num_features`` positions of each row's vector (Spark exposes
+    no sparse view of a vector column), so this suits bucket counts in the thousands.
     """
     staged = df.where(F.col(tokens).isNotNull() & (F.size(tokens) > 0)).select(key, tokens)
     tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(staged)
