@@ -1,12 +1,14 @@
 """A keyed table that always answers with the latest version of each key.
 
-Batches are appended as their own Parquet folders (``batch=<id>``); a read merges
-all of them and keeps, per key, the row that is largest by the order columns.  This
-is merge-on-read: an upsert writes only the batch (after collapsing it to one row per
-key), never rewrites existing data, and never deletes anything.  Because "keep the
-largest" is idempotent and order-independent, applying a batch twice, or batches in
-any order or split, gives the same table.  A batch id that is already present is
-skipped, which makes replays of a streaming micro-batch exactly-once.
+Batches are appended as their own Parquet folders (``batch=<id>/attempt=<uuid>``); a
+read merges all of them and keeps, per key, the row that is largest by the order
+columns.  This is merge-on-read: an upsert writes only the batch (after collapsing it
+to one row per key), never rewrites existing data, and never deletes anything.  Because
+"keep the largest" is idempotent and order-independent, applying a batch twice, or
+batches in any order or split, gives the same table.  A batch id with a committed
+attempt is skipped, which makes replays of a streaming micro-batch exactly-once; an
+attempt that died before committing left only Spark's ``_temporary`` folder, which
+readers ignore, and the replay writes a fresh attempt beside it.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ class LatestByKeyTable:
         return f"{self.path}/batch={batch_id}"
 
     def has_batch(self, batch_id: str) -> bool:
-        """True once the batch's write has committed (its _SUCCESS marker exists)."""
+        """True once some attempt of the batch has committed (its _SUCCESS marker exists)."""
         try:
-            self.spark.read.text(f"{self._batch_path(batch_id)}/_SUCCESS").limit(1).collect()
+            self.spark.read.text(f"{self._batch_path(batch_id)}/attempt=*/_SUCCESS").limit(1).collect()
             return True
         except AnalysisException:
             return False
@@ -46,14 +48,14 @@ class LatestByKeyTable:
             return False
         columns = [f.split()[0] for f in self.schema.split(",")]
         collapsed = latest_per_key(batch.select(*columns), self.keys, self.order).select(*columns)
-        collapsed.write.mode("errorifexists").parquet(self._batch_path(batch_id))
+        collapsed.write.mode("errorifexists").parquet(f"{self._batch_path(batch_id)}/attempt={uuid.uuid4().hex}")
         return True
 
     def current(self) -> DataFrame:
         """The table: one row per key, the latest over every applied batch."""
         columns = [f.split()[0] for f in self.schema.split(",")]
         try:
-            stored = self.spark.read.schema(self.schema + ", batch string").parquet(self.path)
+            stored = self.spark.read.schema(self.schema + ", batch string, attempt string").parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
         return latest_per_key(stored.select(*columns), self.keys, self.order).select(*columns)

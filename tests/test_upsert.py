@@ -63,3 +63,15 @@ def test_stream_resumes_without_loss_or_duplication(spark):
     assert _rows(table.current()) == _rows(current_ratings(ratings))
     run_ratings_upsert(spark, src + "/*", table_dir, ckpt, file_glob="*.parquet")
     assert _rows(table.current()) == _rows(current_ratings(ratings))
+
+
+def test_uncommitted_attempt_is_ignored_and_replayed(spark):
+    batch = _ratings(spark)
+    root = tempfile.mkdtemp(prefix="kestrel-upsert-crash-")
+    # A made-up leftover of a write that died before committing.
+    os.makedirs(os.path.join(root, "batch=b1", "attempt=dead", "_temporary"))
+    table = current_table(spark, root)
+    assert not table.has_batch("b1")
+    assert upsert_ratings(table, batch, "b1")
+    assert table.has_batch("b1") and not upsert_ratings(table, batch, "b1")
+    assert _rows(table.current()) == _rows(current_ratings(batch))
