@@ -25,19 +25,18 @@ def whitespace_tokens(col: str | Column) -> Column:
 
     Inner and leading empty tokens are kept and trailing ones dropped; an empty
     string gives one empty token and a null gives null.  This is the behaviour of
-    ``pyspark.ml.feature.Tokenizer``, written as an expression that tolerates nulls.
+    ``pyspark.ml.feature.Tokenizer``, written as an expression that tolerates nulls:
+    trailing whitespace is stripped before splitting, which drops exactly the trailing
+    empty tokens, and a text made only of whitespace gives no token at all.
     """
     text = F.lower(_c(col))
-    parts = F.split(text, r"\s", -1)
-    trailing = F.aggregate(
-        F.reverse(parts),
-        F.struct(F.lit(0).alias("n"), F.lit(True).alias("run")),
-        lambda acc, x: F.when(
-            acc["run"] & (x == F.lit("")), F.struct((acc["n"] + 1).alias("n"), F.lit(True).alias("run"))
-        ).otherwise(F.struct(acc["n"].alias("n"), F.lit(False).alias("run"))),
-    )["n"]
-    kept = F.slice(parts, 1, F.size(parts) - trailing)
-    return F.when(text.isNull(), F.lit(None)).when(text == F.lit(""), F.array(F.lit(""))).otherwise(kept)
+    stripped = F.regexp_replace(text, r"\s+$", "")
+    return (
+        F.when(text.isNull(), F.lit(None))
+        .when(text == F.lit(""), F.array(F.lit("")))
+        .when(stripped == F.lit(""), F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, r"\s", -1))
+    )
 
 
 def space_run_tokens(col: str | Column) -> Column:

@@ -12,7 +12,7 @@ from kestrel.functions.text import distinct_items, ngrams, remove_words, space_r
 
 TEXTS = [
     "Hello World", " leading space", "double  space", "trailing  ", "tabs\tand\nlines",
-    "", "   ", "Ünïcode ÉTÉ été", "commas,no,spaces", "a b c d e f",
+    "", "   ", "Ünïcode ÉTÉ été", "commas,no,spaces", "a b c d e f", "\t lead\ttab  \n", " \t\n",
 ]
 
 
