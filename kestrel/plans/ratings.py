@@ -48,6 +48,12 @@ SELECT user_id, movie_id, rating, seq::INTEGER AS seq,
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_ts, movie_id) AS seq FROM cur)
 """
 
+RATINGS_SECOND_USER_HOLDOUT_SQL = "WITH " + CURRENT_RATINGS_CTE + """
+SELECT user_id, movie_id, rating, seq::INTEGER AS seq,
+       CASE WHEN seq BETWEEN 11 AND 20 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_ts, movie_id) AS seq FROM cur)
+"""
+
 RATINGS_VALIDATE_LOAD_SQL = """
 SELECT DISTINCT r.user_id, r.movie_id, r.rating, to_timestamp(r.rated_ts) AS rated_at, r.loaded_at
 FROM ratings r
@@ -142,6 +148,14 @@ def ratings_per_user_holdout(spark: SparkSession, base_dir: str, start: int = 1,
     return split.select("user_id", "movie_id", "rating", F.col("seq").cast("int"), "split")
 
 
+def ratings_second_user_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The second standard hold-out: each user's ratings numbered 11..20 are 'test'.
+
+    Disjoint from the first hold-out (numbers 1..10) by construction.
+    """
+    return ratings_per_user_holdout(spark, base_dir, start=11, stop=20)
+
+
 def ratings_delimited_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write current ratings as tab- and '::'-separated text and read both back strictly.
 
