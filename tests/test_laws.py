@@ -5,6 +5,7 @@ import glob
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
@@ -64,3 +65,20 @@ def test_validated_plus_quarantined_is_every_row(spark):
     assert out.count() == raw.join(bad.select("user_id").limit(0), "user_id", "left_anti").where(
         "rating between 1 and 5").join(spark.read.parquet(f"{data_dir('odd')}/users.parquet").select("user_id"), "user_id").join(
         spark.read.parquet(f"{data_dir('odd')}/movies.parquet").select("movie_id").distinct(), "movie_id").distinct().count()
+
+
+def test_taste_clusters_use_the_nearest_centroid(spark):
+    from kestrel.plans import recommend, taste
+
+    clusters = taste.taste_clusters(spark, data_dir(), "user").toPandas()
+    factors = recommend.taste_factors(spark, data_dir()).where("kind = 'user'").toPandas()
+    centers_path = sorted(glob.glob(os.path.join(_local(work_dir(spark)), "ratings", "taste-centers-*")))[-1]
+    centers = spark.read.parquet(centers_path).toPandas().sort_values("cluster")
+    c = np.stack(centers.center.to_numpy())
+    merged = clusters.merge(factors, on="id")
+    for _, r in merged.iterrows():
+        d = ((c - np.asarray(r.factors, dtype=float)) ** 2).sum(axis=1)
+        assert r.dist == pytest.approx(d[r.cluster], rel=1e-9, abs=1e-9)
+        assert d.min() >= d[r.cluster] - 1e-9
+    firsts = merged.groupby("cluster").id.min().sort_values()
+    assert list(firsts.index) == list(range(len(firsts)))
