@@ -9,15 +9,23 @@ batches in any order or split, gives the same table.  A batch id with a committe
 attempt is skipped, which makes replays of a streaming micro-batch exactly-once; an
 attempt that died before committing left only Spark's ``_temporary`` folder, which
 readers ignore, and the replay writes a fresh attempt beside it.
+
+``compact()`` bounds the read cost without deleting anything: it writes the merged
+table as a snapshot (``_snapshots/<uuid>``) and then appends a manifest row naming the
+snapshot and the batches it covers.  Reads take the newest manifested snapshot plus
+only the batches it does not cover (pruned by the ``batch`` partition column).  A crash
+between the two writes leaves a snapshot no manifest names, which readers ignore.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators.dedup import latest_per_key
 
@@ -51,11 +59,70 @@ class LatestByKeyTable:
         collapsed.write.mode("errorifexists").parquet(f"{self._batch_path(batch_id)}/attempt={uuid.uuid4().hex}")
         return True
 
-    def current(self) -> DataFrame:
-        """The table: one row per key, the latest over every applied batch."""
-        columns = [f.split()[0] for f in self.schema.split(",")]
+    def _columns(self) -> list[str]:
+        return [f.split()[0] for f in self.schema.split(",")]
+
+    def _batches(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.schema + ", batch string, attempt string").parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def _latest_snapshot(self):
+        """(snapshot id, covered batch ids) of the newest manifest row, or None."""
         try:
-            stored = self.spark.read.schema(self.schema + ", batch string, attempt string").parquet(self.path)
+            manifest = self.spark.read.parquet(f"{self.path}/_manifest")
         except AnalysisException:
+            return None
+        row = manifest.orderBy(F.col("created_ms").desc(), F.col("snapshot_id").desc()).first()
+        return None if row is None else (row["snapshot_id"], list(row["covered"]))
+
+    def current(self) -> DataFrame:
+        """The table: one row per key, the latest over the newest snapshot and later batches."""
+        columns = self._columns()
+        batches = self._batches()
+        snapshot = self._latest_snapshot()
+        parts = []
+        if snapshot is not None:
+            snap_id, covered = snapshot
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/{snap_id}"))
+            if batches is not None:
+                parts.append(batches.where(~F.col("batch").isin(covered)).select(*columns))
+        elif batches is not None:
+            parts.append(batches.select(*columns))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return latest_per_key(stored.select(*columns), self.keys, self.order).select(*columns)
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_key(merged.select(*columns), self.keys, self.order).select(*columns)
+
+    def compact(self) -> str | None:
+        """Write the current table as a snapshot covering every committed batch; returns its id.
+
+        The covered list has one entry per applied batch (batches, not rows), which is what
+        the manifest row holds.
+        """
+        batches = self._batches()
+        if batches is None:
+            return None
+        covered = [r["batch"] for r in batches.select("batch").distinct().collect()]
+        snap_id = uuid.uuid4().hex
+        table = self._current_of(batches, covered)
+        table.write.mode("errorifexists").parquet(f"{self.path}/_snapshots/{snap_id}")
+        row = [(snap_id, int(time.time() * 1000), covered)]
+        self.spark.createDataFrame(row, "snapshot_id string, created_ms long, covered array<string>").write.mode(
+            "errorifexists").parquet(f"{self.path}/_manifest/{snap_id}")
+        return snap_id
+
+    def _current_of(self, batches: DataFrame, covered: list[str]) -> DataFrame:
+        """The merged table over ``covered``: the previous snapshot plus only the batches
+        it does not already cover."""
+        columns = self._columns()
+        snapshot = self._latest_snapshot()
+        wanted = F.col("batch").isin(covered)
+        if snapshot is not None:
+            wanted = wanted & ~F.col("batch").isin(snapshot[1])
+        merged = batches.where(wanted).select(*columns)
+        if snapshot is not None:
+            merged = merged.unionByName(
+                self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/{snapshot[0]}"))
+        return latest_per_key(merged, self.keys, self.order).select(*columns)

@@ -75,3 +75,18 @@ def test_uncommitted_attempt_is_ignored_and_replayed(spark):
     assert upsert_ratings(table, batch, "b1")
     assert table.has_batch("b1") and not upsert_ratings(table, batch, "b1")
     assert _rows(table.current()) == _rows(current_ratings(batch))
+
+
+def test_compaction_keeps_the_table_and_later_batches(spark):
+    batch = _ratings(spark)
+    parts = batch.randomSplit([0.4, 0.3, 0.3], seed=5)
+    table = current_table(spark, tempfile.mkdtemp(prefix="kestrel-compact-"))
+    upsert_ratings(table, parts[0], "p0")
+    upsert_ratings(table, parts[1], "p1")
+    assert table.compact() is not None
+    assert _rows(table.current()) == _rows(current_ratings(parts[0].unionByName(parts[1])))
+    upsert_ratings(table, parts[2], "p2")
+    assert _rows(table.current()) == _rows(current_ratings(batch))
+    table.compact()
+    assert _rows(table.current()) == _rows(current_ratings(batch))
+    assert not upsert_ratings(table, parts[0], "p0")
