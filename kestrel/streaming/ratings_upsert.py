@@ -26,17 +26,22 @@ def ratings_stream(spark: SparkSession, source_dir: str, file_glob: str = "ratin
 
 
 def run_ratings_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                       file_glob: str = "ratings*.parquet", max_files_per_trigger: int | None = None):
+                       file_glob: str = "ratings*.parquet", max_files_per_trigger: int | None = None,
+                       compact_every: int | None = None):
     """Consume every rating file available now into the table, then stop.
 
     Calling it again later (after more files arrived, or after a crash) resumes from
-    the checkpoint: files already consumed are not read again.
+    the checkpoint: files already consumed are not read again.  With ``compact_every``
+    the table is compacted after every that many micro-batches, so reads of a
+    long-running table stay bounded.
     """
     table = current_table(spark, table_dir)
     stream = ratings_stream(spark, source_dir, file_glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_ratings(table, batch, batch_id=f"epoch-{epoch_id:012d}")
+        applied = upsert_ratings(table, batch, batch_id=f"epoch-{epoch_id:012d}")
+        if applied and compact_every and (epoch_id + 1) % compact_every == 0:
+            table.compact()
 
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()
@@ -49,5 +54,6 @@ def stream_ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     table = run_ratings_upsert(
         spark, base_dir, output_path(spark, "ratings", f"stream-current-{tag}"),
         output_path(spark, "checkpoints", f"ratings-upsert-{tag}"), file_glob="ratings.parquet",
+        compact_every=100,
     )
     return table.current()

@@ -58,7 +58,8 @@ def test_stream_resumes_without_loss_or_duplication(spark):
     for i, piece in enumerate(pieces):
         piece.coalesce(1).write.parquet(os.path.join(src, f"ratings-{i}"))
         # Each call stops once the files present have been consumed, like a stopped job.
-        run_ratings_upsert(spark, src + "/*", table_dir, ckpt, file_glob="*.parquet", max_files_per_trigger=1)
+        run_ratings_upsert(spark, src + "/*", table_dir, ckpt, file_glob="*.parquet", max_files_per_trigger=1,
+                           compact_every=2)
     table = current_table(spark, table_dir)
     assert _rows(table.current()) == _rows(current_ratings(ratings))
     run_ratings_upsert(spark, src + "/*", table_dir, ckpt, file_glob="*.parquet")
