@@ -35,6 +35,26 @@ SELECT "column", CAST(value AS INTEGER) AS value,
 FROM s WHERE value IS NOT NULL
 """
 
+BIKE_DESIGN_MATRIX_SQL = """
+WITH d AS (""" + BIKE_CATEGORY_DICTIONARY_SQL + """),
+c AS (SELECT DISTINCT * FROM bike_hours
+      WHERE season IS NOT NULL AND yr IS NOT NULL AND mnth IS NOT NULL AND hr IS NOT NULL AND holiday IS NOT NULL
+        AND weekday IS NOT NULL AND workingday IS NOT NULL AND weathersit IS NOT NULL AND temp IS NOT NULL
+        AND atemp IS NOT NULL AND hum IS NOT NULL AND windspeed IS NOT NULL AND casual IS NOT NULL
+        AND registered IS NOT NULL)
+SELECT station_id, instant, (casual + registered)::DOUBLE AS label,
+       list_concat(list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'season'), lambda v: CASE WHEN v = season THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'yr'), lambda v: CASE WHEN v = yr THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'mnth'), lambda v: CASE WHEN v = mnth THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'hr'), lambda v: CASE WHEN v = hr THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'holiday'), lambda v: CASE WHEN v = holiday THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'weekday'), lambda v: CASE WHEN v = weekday THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'workingday'), lambda v: CASE WHEN v = workingday THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         list_transform((SELECT list(value ORDER BY code) FROM d WHERE "column" = 'weathersit'), lambda v: CASE WHEN v = weathersit THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         [temp, atemp, hum, windspeed]::DOUBLE[]) AS features
+FROM c
+"""
+
 BIKE_TEMP_BINARIZE_SQL = """
 SELECT DISTINCT station_id, instant, temp,
        CASE WHEN NOT isnan(temp) AND temp > 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS warm
