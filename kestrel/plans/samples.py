@@ -56,6 +56,20 @@ parsed AS (SELECT sample_id, CAST(lab AS DOUBLE) AS label,
 
 SAMPLES_READ_LIBSVM_SQL = "WITH " + PARSED_SAMPLES_CTE + "SELECT sample_id, label, features FROM parsed"
 
+SAMPLES_VECTOR_INDEX_SQL = "WITH " + PARSED_SAMPLES_CTE + """,
+e AS (SELECT sample_id, unnest(range(1, 13)) AS pos, unnest(features) AS x FROM parsed),
+dv AS (SELECT DISTINCT pos, x FROM e),
+nd AS (SELECT pos, count(*) AS nd, bool_or(x = 0) AS has_zero FROM dv GROUP BY pos),
+cm AS (SELECT dv.pos, dv.x,
+             CASE WHEN dv.x = 0 THEN 0
+                  ELSE (SELECT count(*) FROM dv w WHERE w.pos = dv.pos AND w.x <> 0 AND w.x < dv.x)
+                       + CASE WHEN nd.has_zero THEN 1 ELSE 0 END END AS idx
+      FROM dv JOIN nd USING (pos) WHERE nd.nd <= 4)
+SELECT e.sample_id, list(CASE WHEN cm.idx IS NULL THEN e.x ELSE cm.idx::DOUBLE END ORDER BY e.pos) AS features
+FROM e LEFT JOIN cm ON cm.pos = e.pos AND cm.x = e.x
+GROUP BY e.sample_id
+"""
+
 SAMPLES_DENSE_TEXT_ROUNDTRIP_SQL = "WITH " + PARSED_SAMPLES_CTE + "SELECT label, features FROM parsed"
 
 SAMPLE_FEATURE_STATS_SQL = "WITH " + PARSED_SAMPLES_CTE + """
