@@ -13,6 +13,7 @@ commits; files of failed or repeated attempts are in no index and are never read
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from uuid import uuid4
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import BLANKS, slices
+from kestrel.llm.spans import BLANKS, byte_set, slices
 from kestrel.llm.units import UnitCache, unit_borders
 from kestrel.sources.tables import table_path
 from kestrel.workspace import fresh_path, output_path, write_table
@@ -34,7 +35,9 @@ END_ID = 2
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 _INDEX = "part int, file string, doc_id long, place long, n_tokens long"
-_OTHER_BLANKS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])  # first bytes of blanks beyond ASCII
+_LETTERS = byte_set(string.ascii_letters.encode())
+_MARKS = byte_set(string.punctuation.replace("'", "").encode())
+_KNOWN = byte_set((string.ascii_letters + string.digits + string.punctuation).encode())
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -44,9 +47,17 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Blanks before which the tokenizer always splits, whatever stands further away."""
-    blank, cuts = BLANKS[data], np.zeros(len(data), bool)
-    cuts[1:-1] = (data[1:-1] == 32) & ~blank[:-2] & ~blank[2:] & ((data[:-2] < 128) | ~_OTHER_BLANKS[data[2:]])
+    """Places where the tokenizer always splits, whatever stands further away.
+
+    These are the start of white space after a known character, a punctuation mark after a
+    letter, and the text after a single line end.
+    """
+    plain, letter = _KNOWN[data], _LETTERS[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # accented Latin letters
+    known = plain | letter
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = known[:-1] & BLANKS[data[1:]] | letter[:-1] & _MARKS[data[1:]]
+    cuts[2:] |= known[:-2] & (data[1:-1] == 10) & (plain[2:] | (data[2:] == 0xC3))
     return cuts
 
 

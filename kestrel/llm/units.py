@@ -13,7 +13,7 @@ import numpy as np
 
 from kestrel.llm.spans import SpanHasher, ragged
 
-CACHED_UNITS = 600_000  # the cache starts anew beyond this, which bounds its memory
+CACHED_UNITS = 1_200_000  # the cache starts anew beyond this, which bounds its memory
 
 
 def unit_borders(cuts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,8 +36,8 @@ class UnitCache:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.starts, self.counts, self.extra = (np.zeros(0, np.int64) for _ in range(4))
+        self.keys, self.starts, self.extra = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.slots, self.ids, self.counts = (np.zeros(0, np.int32) for _ in range(3))
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Flat ids of all given units in order, the number of ids of each unit, the extras."""
@@ -48,12 +48,13 @@ class UnitCache:
         new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
         if new.any():
             ids, counts, extra = self._encode(data, starts[first[new]], ends[first[new]])
-            slots = np.arange(len(counts)) + len(self.counts)
+            slots = np.arange(len(counts), dtype=np.int32) + np.int32(len(self.counts))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
-            self.ids, self.counts, self.extra = np.append(self.ids, ids), np.append(self.counts, counts), np.append(self.extra, extra)
+            self.ids, self.counts = np.append(self.ids, ids.astype(np.int32)), np.append(self.counts, counts.astype(np.int32))
+            self.extra = np.append(self.extra, extra)
             merged = np.append(self.keys, keys[new])
             order = np.argsort(merged, kind="stable")
             self.keys, self.slots = merged[order], np.append(self.slots, slots)[order]
-        slot = self.slots[np.searchsorted(self.keys, keys)][unit] if len(keys) else np.zeros(0, np.int64)
-        counts = self.counts[slot]
+        slot = self.slots[np.searchsorted(self.keys, keys)][unit] if len(keys) else np.zeros(0, np.int32)
+        counts = self.counts[slot].astype(np.int64)
         return self.ids[ragged(self.starts[slot], counts)], counts, self.extra[slot]
