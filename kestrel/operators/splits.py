@@ -8,8 +8,10 @@ partitioned, and re-computing a lost partition gives the same answer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import global_row_number
@@ -63,56 +65,21 @@ def consecutive_folds(df: DataFrame, order: Sequence[str], k: int = 5, col: str
     return numbered.withColumn(col, fold.cast("int")).drop("_rn")
 
 
-def sequence_within(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], col: str = "seq",
-    hot_rows: int | None = None, max_hot_groups: int = 10_000,
-) -> DataFrame:
+def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], col: str = "seq") -> DataFrame:
     """1-based position of each row within its group in the order ``order``.
 
-    Ordinary groups are numbered by one window per group.  A group with more than
-    ``hot_rows`` rows (default: 1/16 of the table) would make one task sort it alone, so
-    such groups are cut into value ranges of the first order column (per-group
-    ``percentile_approx`` cut points), numbered per range, and shifted by the row
-    counts of the earlier ranges.  Rows with equal leading values share a range, so
-    the numbering equals the single-window one.
+    All rows are numbered in the order of group and ``order`` across range partitions, and
+    each group's first number is taken off, so a group of any size is shared by many tasks.
     """
-    group = list(group)
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    if hot_rows is None:
-        total = counts.agg(F.sum("_n")).first()[0] or 0
-        hot_rows = max(100_000, total // 16)
-    hot = counts.where(F.col("_n") > hot_rows).limit(max_hot_groups + 1).collect()
-    w = Window.partitionBy(*group).orderBy(*order)
-    if not hot:
-        return df.withColumn(col, F.row_number().over(w))
-    if len(hot) > max_hot_groups:
-        raise ValueError("too many oversized groups to split")
-    hot_keys = df.sparkSession.createDataFrame([tuple(r[g] for g in group) for r in hot], counts.select(*group).schema)
-    # One row per oversized group: bounded by max_hot_groups, so it is broadcast.
-    normal = df.join(F.broadcast(hot_keys), group, "left_anti").withColumn(col, F.row_number().over(w))
-    big = df.join(F.broadcast(hot_keys), group, "left_semi")
-    lead = order[0]
-    pieces = max(2, int(max(r["_n"] for r in hot) // hot_rows) + 1)
-    probs = [i / pieces for i in range(1, pieces)]
-    cuts = big.groupBy(*group).agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("_cuts"))
-    staged = big.join(F.broadcast(cuts), group).withColumn(
-        "_sub", F.size(F.filter("_cuts", lambda c: c < F.col(lead).cast("double")))
-    ).drop("_cuts")
-    local = staged.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_sub").orderBy(*order)))
-    sizes = staged.groupBy(*group, "_sub").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_sub", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # At most (number of oversized groups x pieces) rows.
-    numbered = local.join(F.broadcast(offsets), [*group, "_sub"]).withColumn(
-        col, (F.col("_offset") + F.col("_local")).cast("int")
-    ).drop("_sub", "_local", "_offset")
-    return normal.unionByName(numbered.select(*normal.columns))
+    numbered = global_row_number(df, [*group, *order], "_number")
+    first = numbered.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(F.min("_number").alias("_start"))
+    same = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group))
+    return numbered.join(first, same).withColumn(col, F.col("_number") - F.col("_start") + 1).select(*df.columns, col)
 
 
 def holdout_by_sequence(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], start: int = 1, stop: int = 10, col: str = "split",
-    hot_rows: int | None = None,
+    df: DataFrame, group: Sequence[str], order: Sequence[str], start: int = 1, stop: int = 10, col: str = "split"
 ) -> DataFrame:
     """Rows numbered ``start..stop`` within their group are 'test', the rest 'train'."""
-    seq = sequence_within(df, group, order, "seq", hot_rows=hot_rows)
+    seq = sequence_within(df, group, order, "seq")
     return seq.withColumn(col, F.when(F.col("seq").between(start, stop), "test").otherwise("train"))

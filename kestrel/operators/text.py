@@ -30,7 +30,7 @@ def hashed_term_counts(df: DataFrame, key: str, tokens: str, num_features: int)
 
 def idf_weights(term_counts: DataFrame, key: str, term: str, n_docs: int) -> DataFrame:
     """(term, idf) with idf = ln((N + 1) / (df + 1)); df counts documents with the term."""
-    df_counts = term_counts.groupBy(term).agg(F.countDistinct(key).alias("df"))
+    df_counts = term_counts.groupBy(term).agg(F.count(key).alias("df"))
     return df_counts.select(term, F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)).alias("idf"))
 
 
@@ -82,7 +82,7 @@ def naive_bayes_model(train_counts: DataFrame, labels: DataFrame, key: str, smoo
     (weights: term, w0, w1) with w_c = ln((n_cw + s) / sum_w (n_cw + s)).
     """
     labelled = train_counts.join(labels, key)
-    vocab = labelled.groupBy("term").agg(F.countDistinct(key).alias("df")).where(F.col("df") >= min_df).select("term")
+    vocab = labelled.groupBy("term").agg(F.count(key).alias("df")).where(F.col("df") >= min_df).select("term")
     per_class = labelled.join(vocab, "term").groupBy("term").agg(
         F.sum(F.when(F.col("label") == 0, F.col("count")).otherwise(0)).alias("n0"),
         F.sum(F.when(F.col("label") == 1, F.col("count")).otherwise(0)).alias("n1"),

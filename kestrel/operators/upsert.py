@@ -1,14 +1,12 @@
 """A keyed table that always answers with the latest version of each key.
 
-Batches are appended as their own Parquet folders (``batch=<id>/attempt=<uuid>``); a
-read merges all of them and keeps, per key, the row that is largest by the order
+Batches are appended as their own Parquet folders (``batch=<id>``); a read merges all of them and keeps, per key, the row that is largest by the order
 columns.  This is merge-on-read: an upsert writes only the batch (after collapsing it
 to one row per key), never rewrites existing data, and never deletes anything.  Because
 "keep the largest" is idempotent and order-independent, applying a batch twice, or
-batches in any order or split, gives the same table.  A batch id with a committed
-attempt is skipped, which makes replays of a streaming micro-batch exactly-once; an
-attempt that died before committing left only Spark's ``_temporary`` folder, which
-readers ignore, and the replay writes a fresh attempt beside it.
+batches in any order or split, gives the same table.  A replayed micro-batch is
+therefore simply written again; a write that died before committing left only Spark's
+``_temporary`` folder, which readers ignore.
 
 ``compact()`` bounds the read cost without deleting anything: it writes the merged
 table as a snapshot (``_snapshots/<uuid>``) and then appends a manifest row naming the
@@ -38,33 +36,18 @@ class LatestByKeyTable:
         self.order = list(order)
         self.schema = schema
 
-    def _batch_path(self, batch_id: str) -> str:
-        return f"{self.path}/batch={batch_id}"
-
-    def has_batch(self, batch_id: str) -> bool:
-        """True once some attempt of the batch has committed (its _SUCCESS marker exists)."""
-        try:
-            self.spark.read.text(f"{self._batch_path(batch_id)}/attempt=*/_SUCCESS").limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
-
-    def upsert(self, batch: DataFrame, batch_id: str | None = None) -> bool:
-        """Merge ``batch`` into the table; returns False when ``batch_id`` was already applied."""
-        batch_id = batch_id or uuid.uuid4().hex
-        if self.has_batch(batch_id):
-            return False
-        columns = [f.split()[0] for f in self.schema.split(",")]
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge ``batch`` into the table."""
+        columns = self._columns()
         collapsed = latest_per_key(batch.select(*columns), self.keys, self.order).select(*columns)
-        collapsed.write.mode("errorifexists").parquet(f"{self._batch_path(batch_id)}/attempt={uuid.uuid4().hex}")
-        return True
+        collapsed.write.mode("errorifexists").parquet(f"{self.path}/batch={uuid.uuid4().hex}")
 
     def _columns(self) -> list[str]:
         return [f.split()[0] for f in self.schema.split(",")]
 
     def _batches(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(self.schema + ", batch string, attempt string").parquet(self.path)
+            return self.spark.read.schema(self.schema + ", batch string").parquet(self.path)
         except AnalysisException:
             return None
 

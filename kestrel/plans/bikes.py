@@ -55,6 +55,13 @@ SELECT station_id, instant, (casual + registered)::DOUBLE AS label,
 FROM c
 """
 
+BIKE_EVENT_DAYS_SQL = """
+WITH h AS (SELECT DISTINCT station_id, instant, dteday, yr, season, workingday, hr, cnt FROM bike_hours),
+u AS (SELECT *, avg(cnt) OVER (PARTITION BY station_id, yr, season, workingday, hr) AS usual FROM h)
+SELECT dteday, count(*) AS n_hours, sum(cnt)::BIGINT AS rentals, sum(usual) AS expected, sum(cnt) / nullif(sum(usual), 0) AS ratio
+FROM u GROUP BY dteday
+"""
+
 BIKE_TEMP_BINARIZE_SQL = """
 SELECT DISTINCT station_id, instant, temp,
        CASE WHEN NOT isnan(temp) AND temp > 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS warm
@@ -166,3 +173,17 @@ def bike_polynomial_expand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Degree-three monomials of temp and hum."""
     rows = bike_rows(spark, base_dir)
     return rows.select(*KEY, polynomial_expand([F.col("temp"), F.col("hum")], 3).alias("poly"))
+
+
+def bike_event_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rentals of each day against the usual counts of its hours, over all stations.
+
+    The usual count is the mean of the same station, year, season, kind of day and hour.
+    """
+    hours = read_table(spark, base_dir, "bike_hours").dropDuplicates(["station_id", "instant"])
+    like = ["station_id", "yr", "season", "workingday", "hr"]
+    usual = hours.groupBy(*like).agg(F.avg("cnt").alias("usual"))
+    days = hours.join(usual, like).groupBy("dteday").agg(
+        F.count("*").alias("n_hours"), F.sum("cnt").cast("long").alias("rentals"), F.sum("usual").alias("expected")
+    )
+    return days.withColumn("ratio", F.expr("rentals / nullif(expected, 0)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, NGram, SQLTransformer, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -294,3 +294,24 @@ def email_jaccard_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     if first is None:
         return spark.createDataFrame([], "rank int, msg_id bigint, distance double")
     return jaccard_neighbors(sets, list(first["tokens"]), 2)
+
+
+def spam_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every word for normal mail (0) and spam (1), from a two-class softmax model.
+
+    Words occur in at least two labelled emails.  The fitted model and one intercept per
+    class are stored.
+    """
+    emails = read_table(spark, base_dir, "emails").where("label IN (0, 1)")
+    words = emails.select("label", F.coalesce(word_tokens("body"), F.array().cast("array<string>")).alias("words"))
+    counter = CountVectorizer(inputCol="words", outputCol="counts", minDF=2, vocabSize=2**31 - 1)
+    softmax = LogisticRegression(featuresCol="counts", family="multinomial", maxIter=10, regParam=0.001)
+    model = Pipeline(stages=[counter, softmax]).fit(words)
+    tag = _tag(base_dir, "word-weights")
+    model.write().overwrite().save(output_path(spark, "models", f"spam-words-{tag}"))
+    fitted = model.stages[1]
+    intercepts = [(c, float(v)) for c, v in enumerate(fitted.interceptVector)]
+    write_table(spark.createDataFrame(intercepts, "class int, intercept double"), output_path(spark, "emails", f"word-intercepts-{tag}"))
+    weights = fitted.coefficientMatrix.toArray()
+    rows = [(c, word, float(weights[c, i])) for c in (0, 1) for i, word in enumerate(model.stages[0].vocabulary)]
+    return spark.createDataFrame(rows, "class int, word string, weight double")

@@ -3,7 +3,6 @@ current-rating table, seeded and ordered splits, and delimited text round trips.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +78,7 @@ def ratings_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
     Spark broadcasts the id lists when their size statistics allow it and shuffles
     otherwise (adaptive execution splits a hot movie's partition).
     """
-    ratings = spark.read.schema(SCHEMAS["ratings"]).parquet(table_path(base_dir, "ratings"))
+    ratings = spread(read_table(spark, base_dir, "ratings"))
     users = read_table(spark, base_dir, "users").select("user_id").distinct().withColumn("_user_ok", F.lit(True))
     movies = read_table(spark, base_dir, "movies").select("movie_id").distinct().withColumn("_movie_ok", F.lit(True))
     checked = ratings.join(users, "user_id", "left").join(movies, "movie_id", "left")
@@ -89,20 +88,15 @@ def ratings_validate_load(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.col("_user_ok").isNull(), "unknown user")
         .when(F.col("_movie_ok").isNull(), "unknown movie")
     )
-    # Both outputs come from one scan and join: the tagged rows are kept (memory, then
-    # disk) for the two writes and released before returning.  Lost blocks are
-    # recomputed from the inputs.
-    tagged = checked.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tag = _tag(base_dir, "validate")
-        write_table(tagged.where(F.col("reason").isNotNull()).select("user_id", "movie_id", "rating", "rated_ts", "loaded_at", "reason"),
-                    output_path(spark, "ratings", f"quarantine-{tag}"))
-        valid = tagged.where(F.col("reason").isNull()).select(
-            "user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"), "loaded_at"
-        ).distinct()
-        return write_table(valid, output_path(spark, "ratings", f"validated-{tag}"))
-    finally:
-        tagged.unpersist()
+    # Both outputs come from one scan and join, whose rows are written once.
+    tag = _tag(base_dir, "validate")
+    columns = ["user_id", "movie_id", "rating", "rated_ts", "loaded_at"]
+    tagged = write_table(checked.select(*columns, reason.alias("reason")), output_path(spark, "ratings", f"checked-{tag}"))
+    write_table(tagged.where(F.col("reason").isNotNull()), output_path(spark, "ratings", f"quarantine-{tag}"))
+    valid = tagged.where(F.col("reason").isNull()).select(
+        "user_id", "movie_id", "rating", F.timestamp_seconds("rated_ts").alias("rated_at"), "loaded_at"
+    ).distinct()
+    return write_table(valid, output_path(spark, "ratings", f"validated-{tag}"))
 
 
 def current_table(spark: SparkSession, path: str) -> LatestByKeyTable:
@@ -110,20 +104,20 @@ def current_table(spark: SparkSession, path: str) -> LatestByKeyTable:
     return LatestByKeyTable(spark, path, ["user_id", "movie_id"], ["rated_ts", "loaded_at"], CURRENT_SCHEMA)
 
 
-def upsert_ratings(table: LatestByKeyTable, ratings: DataFrame, batch_id: str | None = None) -> bool:
+def upsert_ratings(table: LatestByKeyTable, ratings: DataFrame) -> None:
     """Merge the valid rows of a ratings batch into the current-rating table."""
     valid = ratings.where(F.col("rating").isNotNull() & F.col("rating").between(1, 5))
-    return table.upsert(valid, batch_id)
+    table.upsert(valid)
 
 
 def ratings_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the ratings table into a current-rating table and return that table.
 
-    The batch id is derived from the source path, so running the job again in the same
-    session leaves the table unchanged.
+    Merging is idempotent: rows that the table already holds change nothing, and rows
+    added to the ratings since the last run are taken up.
     """
     table = current_table(spark, output_path(spark, "ratings", f"current-{_tag(base_dir)}"))
-    upsert_ratings(table, read_table(spark, base_dir, "ratings"), batch_id=_tag(base_dir, "full"))
+    upsert_ratings(table, read_table(spark, base_dir, "ratings"))
     return table.current()
 
 

@@ -3,9 +3,7 @@ evaluation curves, clustering and Euclidean similarity search."""
 
 from __future__ import annotations
 
-import math
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier,
 )
@@ -130,15 +128,9 @@ def _tag(base_dir: str, *params) -> str:
 
 def samples_read_libsvm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse LIBSVM lines; malformed lines go to a quarantine table, parsed rows to a table."""
-    lines = parsed_lines(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tag = _tag(base_dir, "parse")
-        write_table(lines.where(~F.col("well_formed")).select("sample_id", "line"),
-                    output_path(spark, "samples", f"quarantine-{tag}"))
-        path = output_path(spark, "samples", f"parsed-{_tag(base_dir, 'parse', WIDTH)}")
-        return stored_table(spark, path, lambda: lines.where("well_formed").select("sample_id", "label", "features"))
-    finally:
-        lines.unpersist()
+    malformed = parsed_lines(spark, base_dir).where(~F.col("well_formed")).select("sample_id", "line")
+    write_table(malformed, output_path(spark, "samples", f"quarantine-{_tag(base_dir, 'parse')}"))
+    return parsed_samples(spark, base_dir)
 
 
 def samples_dense_text_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,38 +287,40 @@ def _logistic_path(spark: SparkSession, base_dir: str, params: dict) -> str:
 
 
 def fit_binary_logistic(spark: SparkSession, base_dir: str, fit_params: dict | None = None):
-    """Fit (or load) the binary logistic model; fit-time params win over the defaults."""
+    """Fit (or load) the binary logistic model; fit-time params win over the defaults.
+
+    The objective history is written beside the model when it is fitted.
+    """
     params = dict(LOGISTIC_PARAMS)
     params.update(fit_params or {})
     path = _logistic_path(spark, base_dir, params)
     if read_if_present(spark, f"{path}/data") is not None:
-        return LogisticRegressionModel.load(path), False
+        return LogisticRegressionModel.load(path)
     lr = LogisticRegression(featuresCol="vec", **LOGISTIC_PARAMS)
     overrides = {lr.getParam(k): v for k, v in (fit_params or {}).items()}
     model = lr.fit(_binary_rows(spark, base_dir), overrides) if overrides else lr.fit(_binary_rows(spark, base_dir))
     model.write().overwrite().save(path)
-    return model, True
+    history = list(enumerate(float(v) for v in model.summary.objectiveHistory))
+    write_table(spark.createDataFrame(history, "iteration int, objective double"),
+                output_path(spark, "samples", f"logistic-objective-{_tag(base_dir, sorted(params.items()))}"))
+    return model
 
 
 def binary_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    model, _ = fit_binary_logistic(spark, base_dir)
+    model = fit_binary_logistic(spark, base_dir)
     scored = model.transform(_binary_rows(spark, base_dir))
     return scored.select("sample_id", "label", to_array("probability")[1].alias("probability"), "prediction")
 
 
 def samples_logistic_binomial(spark: SparkSession, base_dir: str) -> DataFrame:
     """Binary elastic-net logistic regression of class 1 against class 0; writes its report."""
-    model, fresh = fit_binary_logistic(spark, base_dir)
+    model = fit_binary_logistic(spark, base_dir)
     tag = _tag(base_dir, "logistic-report")
     coefs = [("intercept", float(model.intercept))] + [
         (f"f{i + 1}", float(w)) for i, w in enumerate(model.coefficients.toArray())
     ]
     write_table(spark.createDataFrame(coefs, "term string, weight double"),
                 output_path(spark, "samples", f"logistic-coefficients-{tag}"))
-    if fresh and model.hasSummary:
-        hist = list(enumerate(float(v) for v in model.summary.objectiveHistory))
-        write_table(spark.createDataFrame(hist, "iteration int, objective double"),
-                    output_path(spark, "samples", f"logistic-objective-{tag}"))
     return binary_scores(spark, base_dir)
 
 
@@ -341,10 +335,10 @@ def samples_best_f1_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
                          output_path(spark, "samples", f"best-f1-{_tag(base_dir, 'f1')}"))
     row = result.first()
     if row is not None and row["threshold"] is not None:
-        model, _ = fit_binary_logistic(spark, base_dir)
-        # The model predicts 1 when probability > threshold; set it just below the winner so
-        # the boundary row is predicted positive.
-        model.setThreshold(math.nextafter(float(row["threshold"]), -math.inf))
+        model = fit_binary_logistic(spark, base_dir)
+        # The model predicts 1 above its threshold, so that lies halfway to the next lower score.
+        lower = binary_scores(spark, base_dir).where(F.col("probability") < row["threshold"]).agg(F.max("probability")).first()[0]
+        model.setThreshold((float(row["threshold"]) + (lower or 0.0)) / 2)
         model.write().overwrite().save(output_path(spark, "models", f"samples-logistic-best-f1-{_tag(base_dir)}"))
     return result
 

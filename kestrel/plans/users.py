@@ -56,18 +56,11 @@ def occupation_labels(spark: SparkSession, base_dir: str) -> list[str]:
     return [r["label"] for r in table.orderBy("index").collect()]
 
 
-# Label lists up to this size are applied as a literal map; longer ones through a join.
-MAX_LITERAL_LABELS = 10_000
-
-
 def _indexed(spark: SparkSession, base_dir: str) -> DataFrame:
-    labels = occupation_labels(spark, base_dir)
-    users = read_table(spark, base_dir, "users")
-    if len(labels) <= MAX_LITERAL_LABELS:
-        lookup = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
-        return users.withColumn("occupation_index", F.element_at(lookup, F.col("occupation")))
-    table = spark.createDataFrame([(lab, float(i)) for i, lab in enumerate(labels)], "occupation string, occupation_index double")
-    return users.join(table, "occupation", "left")
+    table = spark.createDataFrame(
+        [(label, float(i)) for i, label in enumerate(occupation_labels(spark, base_dir))], "occupation string, occupation_index double"
+    )
+    return read_table(spark, base_dir, "users").join(table, "occupation", "left")
 
 
 def user_occupation_index(spark: SparkSession, base_dir: str) -> DataFrame:

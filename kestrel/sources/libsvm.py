@@ -26,16 +26,13 @@ def parse_libsvm(df: DataFrame, width: int, line: str = "line") -> DataFrame:
     indices strictly ascending and v a finite number.  Position i-1 of ``features``
     holds v, all other positions 0.  ``label`` and ``features`` are null on malformed lines.
 
-    The shape of the whole line is checked with one regular expression and the index
-    rules with array functions (sort, distinct, min, max), so each line is split once
-    and no per-element lambda re-reads the split.
+    Every token is checked by itself, so a line may have any number of them; the index
+    rules use array functions (sort, distinct, min, max).
     """
     text = F.regexp_replace(F.col(line), r"\s+$", "")
     staged = df.select("*", text.alias("_text"))
-    shape = f"^{NUMBER}( [0-9]+:{NUMBER})*$"
     staged = staged.select(
         "*",
-        F.coalesce(F.col("_text").rlike(shape), F.lit(False)).alias("_shape"),
         F.split(F.col("_text"), " ", -1).alias("_toks"),
     )
     rest = F.slice(F.col("_toks"), 2, F.greatest(F.size("_toks") - 1, F.lit(0)))
@@ -52,7 +49,8 @@ def parse_libsvm(df: DataFrame, width: int, line: str = "line") -> DataFrame:
         & (F.size(F.array_distinct(idx)) == F.size(idx)) & (F.array_sort(idx) == idx)
     )
     values_ok = F.forall(vals, _finite)
-    ok = F.col("_shape") & _finite(F.col("_label")) & F.coalesce(indices_ok & values_ok, F.lit(False))
+    shape = F.element_at("_toks", 1).rlike(f"^{NUMBER}$") & F.forall(rest, lambda t: t.rlike(f"^[0-9]+:{NUMBER}$"))
+    ok = F.coalesce(shape, F.lit(False)) & _finite(F.col("_label")) & F.coalesce(indices_ok & values_ok, F.lit(False))
     staged = staged.select("*", ok.alias("well_formed"))
     lookup = F.when(F.col("well_formed"), F.map_from_arrays(idx, vals))
     staged = staged.select("*", lookup.alias("_map"))

@@ -1,9 +1,8 @@
 """Keep the current-rating table up to date from a stream of ratings.
 
-Each micro-batch is merged into a ``LatestByKeyTable`` inside ``foreachBatch`` under
-its epoch id.  The checkpoint records which files each epoch read; after a restart
-Spark replays an unfinished epoch with the same id, and the table skips an id that
-already committed, so no row is lost or applied twice.  Late rows (old rated_ts,
+Each micro-batch is merged into a ``LatestByKeyTable`` inside ``foreachBatch``.  The
+checkpoint records which files each epoch read; after a restart Spark replays an
+unfinished epoch, and merging rows again changes nothing.  Late rows (old rated_ts,
 recent loaded_at) are merged like any other: the larger rated_ts still wins.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans.ratings import current_table, upsert_ratings
-from kestrel.sources.tables import SCHEMAS, table_path
+from kestrel.sources.tables import SCHEMAS, stream_path, table_path
 from kestrel.workspace import fingerprint, output_path
 
 
@@ -39,8 +38,8 @@ def run_ratings_upsert(spark: SparkSession, source_dir: str, table_dir: str, che
     stream = ratings_stream(spark, source_dir, file_glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        applied = upsert_ratings(table, batch, batch_id=f"epoch-{epoch_id:012d}")
-        if applied and compact_every and (epoch_id + 1) % compact_every == 0:
+        upsert_ratings(table, batch)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
             table.compact()
 
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -52,8 +51,8 @@ def stream_ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the ratings table into the current-rating table and return the final table."""
     tag = fingerprint(table_path(base_dir, "ratings"), "stream")
     table = run_ratings_upsert(
-        spark, base_dir, output_path(spark, "ratings", f"stream-current-{tag}"),
-        output_path(spark, "checkpoints", f"ratings-upsert-{tag}"), file_glob="ratings.parquet",
+        spark, stream_path(base_dir, "ratings"), output_path(spark, "ratings", f"stream-current-{tag}"),
+        output_path(spark, "checkpoints", f"ratings-upsert-{tag}"), file_glob="*.parquet",
         compact_every=100,
     )
     return table.current()

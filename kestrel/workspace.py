@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 _WORK_KEY = "kestrel.work.dir"
@@ -58,9 +59,23 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return f"{output_path(spark, *parts)}-{uuid.uuid4().hex[:8]}"
 
 
+def _files_of(path: str) -> str:
+    """Names, sizes and modification times of a table's files, as one short text."""
+    try:
+        files = SparkSession.active().read.format("binaryFile").load(path)
+    except AnalysisException:
+        return path
+    return f"{path}:{files.agg(F.count('*'), F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()}"
+
+
 def fingerprint(*items: object) -> str:
-    """Short stable digest of job inputs and parameters, used to name reusable outputs."""
-    return hashlib.sha1("|".join(map(repr, items)).encode()).hexdigest()[:16]
+    """Short digest of job inputs and parameters, used to name reusable outputs.
+
+    A table path stands for the files it has now, so outputs made before the table
+    changed are not used again.
+    """
+    parts = (_files_of(i) if isinstance(i, str) and i.endswith(".parquet") else repr(i) for i in items)
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -74,9 +89,10 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 def load_model(loader, path: str):
     """Load a stored Spark ML model, or None when nothing is stored at ``path``."""
     try:
-        return loader.load(path)
-    except Exception:
+        SparkSession.active().read.text(f"{path}/metadata")
+    except AnalysisException:
         return None
+    return loader.load(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -97,7 +113,7 @@ def stored_table(spark: SparkSession, path: str, build) -> DataFrame:
 
     Used for intermediates that several jobs of one session read (parsed inputs,
     current ratings, factor tables); their paths carry a fingerprint of the input path
-    and parameters, so inputs are assumed not to change during a session.
+    files and parameters.
     """
     existing = read_if_present(spark, path)
     if existing is not None:

@@ -21,7 +21,7 @@ def _local(path: str) -> str:
 
 
 def test_fit_time_parameters_win(spark):
-    model, _ = samples.fit_binary_logistic(spark, data_dir(), {"maxIter": 30, "regParam": 0.1, "threshold": 0.9})
+    model = samples.fit_binary_logistic(spark, data_dir(), {"maxIter": 30, "regParam": 0.1, "threshold": 0.9})
     assert model.getOrDefault("maxIter") == 30
     assert model.getOrDefault("regParam") == 0.1
     assert model.getOrDefault("threshold") == 0.9

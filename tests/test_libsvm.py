@@ -36,3 +36,10 @@ def test_format_then_parse_round_trip(spark):
     lines = df.select("id", format_libsvm(F.col("label"), F.col("features")).alias("line"))
     back = {r.id: (r.label, r.features) for r in parse_libsvm(lines, 4).collect()}
     assert back == {i: (lab, f) for i, lab, f in rows}
+
+
+def test_very_long_malformed_line_is_quarantined(spark):
+    # A made-up line: 100,000 good tokens and a bad one.
+    line = "1 " + " ".join(["1:1"] * 100_000) + " x"
+    row = parse_libsvm(spark.createDataFrame([(line,), ("1 2:3.5",)], "line string"), 3).select("features", "well_formed").collect()
+    assert [r.well_formed for r in row] == [False, True] and row[1].features == [0.0, 3.5, 0.0]

@@ -68,7 +68,7 @@ def test_sequence_splits_oversized_group_exactly(spark):
     # One made-up user holds most rows, with many ties on the timestamp.
     rows = [(0, m, rnd.randint(0, 50)) for m in range(3000)] + [(u, m, rnd.randint(0, 50)) for u in range(1, 30) for m in range(20)]
     df = spark.createDataFrame(rows, "user long, movie long, ts long").repartition(5)
-    out = sequence_within(df, ["user"], ["ts", "movie"], hot_rows=500).toPandas()
+    out = sequence_within(df, ["user"], ["ts", "movie"]).toPandas()
     assert len(out) == len(rows)
     for _, grp in out.groupby("user"):
         grp = grp.sort_values(["ts", "movie"])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from kestrel.operators.dedup import current_ratings
-from kestrel.plans.ratings import current_table, upsert_ratings
+from kestrel.plans.ratings import current_table, ratings_latest_upsert, upsert_ratings
 from kestrel.sources.tables import read_table
-from kestrel.streaming.ratings_upsert import run_ratings_upsert
+from kestrel.streaming.ratings_upsert import run_ratings_upsert, stream_ratings_upsert
 
 T0 = datetime(2021, 1, 1)
 
@@ -36,11 +36,11 @@ def test_upsert_any_split_and_order_and_replay(spark):
     assert ((1, 10, 5, 200, T0 + timedelta(days=1)) in expected) and ((5, 13, 4, 90, T0 + timedelta(hours=1)) in expected)
     table = current_table(spark, tempfile.mkdtemp(prefix="kestrel-upsert-"))
     parts = batch.randomSplit([0.5, 0.5], seed=3)
-    assert upsert_ratings(table, parts[1], "b")
-    assert upsert_ratings(table, parts[0], "a")
-    assert not upsert_ratings(table, parts[0], "a")
+    upsert_ratings(table, parts[1])
+    upsert_ratings(table, parts[0])
+    upsert_ratings(table, parts[0])
     assert _rows(table.current()) == expected
-    upsert_ratings(table, batch, "all-again")
+    upsert_ratings(table, batch)
     assert _rows(table.current()) == expected
 
 
@@ -66,28 +66,46 @@ def test_stream_resumes_without_loss_or_duplication(spark):
     assert _rows(table.current()) == _rows(current_ratings(ratings))
 
 
-def test_uncommitted_attempt_is_ignored_and_replayed(spark):
+def test_uncommitted_write_is_ignored_and_replayed(spark):
     batch = _ratings(spark)
     root = tempfile.mkdtemp(prefix="kestrel-upsert-crash-")
     # A made-up leftover of a write that died before committing.
-    os.makedirs(os.path.join(root, "batch=b1", "attempt=dead", "_temporary"))
+    os.makedirs(os.path.join(root, "batch=dead", "_temporary"))
     table = current_table(spark, root)
-    assert not table.has_batch("b1")
-    assert upsert_ratings(table, batch, "b1")
-    assert table.has_batch("b1") and not upsert_ratings(table, batch, "b1")
+    upsert_ratings(table, batch)
     assert _rows(table.current()) == _rows(current_ratings(batch))
 
 
+def test_fresh_checkpoint_adds_to_an_existing_table(spark):
+    ratings = read_table(spark, data_dir(), "ratings")
+    older, newer = ratings.randomSplit([0.5, 0.5], seed=3)
+    work = tempfile.mkdtemp(prefix="kestrel-stream-two-")
+    for k, part in enumerate((older, newer)):
+        part.write.parquet(f"{work}/source{k}")
+        run_ratings_upsert(spark, f"{work}/source{k}", f"{work}/table", f"{work}/checkpoint{k}", file_glob="*.parquet")
+    assert _rows(current_table(spark, f"{work}/table").current()) == _rows(current_ratings(ratings))
+
+
+def test_jobs_take_up_appended_rows_and_read_folders(spark):
+    ratings = read_table(spark, data_dir(), "ratings")
+    first, second = ratings.randomSplit([0.5, 0.5], seed=4)
+    base = tempfile.mkdtemp(prefix="kestrel-append-")
+    for part in (first, second):
+        part.repartition(3).write.mode("append").parquet(f"{base}/ratings.parquet")
+        expected = _rows(current_ratings(spark.read.parquet(f"{base}/ratings.parquet")))
+        assert _rows(ratings_latest_upsert(spark, base)) == expected
+        assert _rows(stream_ratings_upsert(spark, base)) == expected
+
+
 def test_compaction_keeps_the_table_and_later_batches(spark):
     batch = _ratings(spark)
     parts = batch.randomSplit([0.4, 0.3, 0.3], seed=5)
     table = current_table(spark, tempfile.mkdtemp(prefix="kestrel-compact-"))
-    upsert_ratings(table, parts[0], "p0")
-    upsert_ratings(table, parts[1], "p1")
+    upsert_ratings(table, parts[0])
+    upsert_ratings(table, parts[1])
     assert table.compact() is not None
     assert _rows(table.current()) == _rows(current_ratings(parts[0].unionByName(parts[1])))
-    upsert_ratings(table, parts[2], "p2")
+    upsert_ratings(table, parts[2])
     assert _rows(table.current()) == _rows(current_ratings(batch))
     table.compact()
     assert _rows(table.current()) == _rows(current_ratings(batch))
-    assert not upsert_ratings(table, parts[0], "p0")
