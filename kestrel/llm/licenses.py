@@ -127,9 +127,7 @@ class NoticeTable:
         for notice, place in sorted(self.candidates(shingles)):
             text = int(np.searchsorted(ends, place, "right"))
             wanted, first = self.shingles[notice], int(ends[text] - words[text])
-            if place < done.get((notice, text), -1):
-                continue
-            begin = max(first, place - len(wanted))
+            begin = max(first, place - len(wanted), done.get((notice, text), 0))
             near = shingles[begin : max(begin, min(int(ends[text]) - SHINGLE_WORDS + 1, place + 2 * len(wanted)))]
             hit = np.isin(near, wanted)
             share = len(np.unique(near[hit])) / len(wanted)

@@ -66,6 +66,10 @@ def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return compute(text)
 
 
+def _distance(a: int, b: int) -> int:
+    return ((a ^ b) & (1 << 64) - 1).bit_count()  # one of them may be negative
+
+
 class DistanceTree:
     """Burkhard-Keller tree: a node's children are keyed by their Hamming distance to it."""
 
@@ -76,7 +80,7 @@ class DistanceTree:
         found, stack = [], [self.root] if self.root else []
         while stack:
             member, children = stack.pop()
-            distance = (member ^ value).bit_count()
+            distance = _distance(member, value)
             if distance <= radius:
                 found.append(member)
             stack += [child for edge, child in children.items() if abs(edge - distance) <= radius]
@@ -87,7 +91,7 @@ class DistanceTree:
             self.root = [value, {}]
             return
         member, children = self.root
-        while distance := (member ^ value).bit_count():
+        while distance := _distance(member, value):
             if distance not in children:
                 children[distance] = [value, {}]
                 return
