@@ -30,6 +30,7 @@ ORDER = 6  # bytes in a counted sequence: five of context and the one predicted
 DISCOUNT = 0.75
 SLOTS = 1 << 22
 LABELLED_DOCUMENTS = 60_000  # at most so many labelled texts feed the class counts
+HELD_SEQUENCES = 500_000  # counted sequences that a task keeps before it passes them on
 CALIBRATION_DOCUMENTS = 8_000  # and so many others the logistic curve
 
 
@@ -48,21 +49,29 @@ def _word_sequences(data: np.ndarray, offsets: np.ndarray):
     return keys[inner], np.repeat(np.arange(len(begin)), framed)[inner], word_of, per_text
 
 
+def _sum_by_sequence(counts: list[np.ndarray]) -> np.ndarray:
+    """Add up count tables, whose rows are sequences, toxic counts and ordinary counts."""
+    counts = np.hstack(counts)
+    sequences, place = np.unique(counts[0], return_inverse=True)
+    return np.stack([sequences, *(np.bincount(place, c, len(sequences)).astype(np.int64) for c in counts[1:])])
+
+
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of a whole task, passed on whenever ``HELD_SEQUENCES`` are exceeded."""
+    names = ["sequence", "toxic", "ordinary"]
+    total = np.zeros((3, 0), np.int64)
     for batch in batches:
         toxic = np.nan_to_num(batch.column("toxic").to_numpy(zero_copy_only=False).astype(float), nan=-1)
-        for row, data, offsets in slices(batch.column("text"), 32 << 20):
+        for row, data, offsets in slices(batch.column("text")):
             keys, word, word_of, per_text = _word_sequences(data, offsets)
             label = np.repeat(toxic[row : row + len(per_text)], per_text)
             words = int(word.max()) + 1 if len(word) else 0
-            sequences, place = np.unique(keys, return_inverse=True)
-            counts = [
-                np.bincount(place, np.bincount(word_of[label == kind], minlength=words)[word], len(sequences))
-                for kind in (1, 0)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sequences), *(pa.array(c.astype(np.int64)) for c in counts)], ["sequence", "toxic", "ordinary"]
-            )
+            seen = (np.bincount(word_of[label == kind], minlength=words)[word] for kind in (1, 0))
+            total = _sum_by_sequence([total, np.stack([keys, *seen])])
+            if total.shape[1] > HELD_SEQUENCES:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in total], names)
+                total = total[:, :0]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in total], names)
 
 
 def sequence_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,7 +141,7 @@ class WordModel:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole, even = np.zeros(len(texts)), np.zeros(len(texts))
-        for row, data, offsets in slices(texts, 32 << 20):
+        for row, data, offsets in slices(texts):
             keys, word, word_of, per_text = _word_sequences(data, offsets)
             if not len(word):
                 continue
