@@ -17,6 +17,7 @@ covers are written as byte pieces, so decoding returns every text exactly.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 from itertools import product
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.spans import SpanHasher, ragged, slices
-from kestrel.llm.units import UnitCache, unit_borders
+from kestrel.llm.units import unit_borders, worker_cache
 from kestrel.sources.tables import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -55,6 +56,9 @@ class Lattice:
             keys = SpanHasher(data).keys(at, at + size)
             order = np.argsort(keys)
             self.by_size.append((size, keys[order], *(np.array([x[k] for x in same], np.int64)[order] for k in (1, 2))))
+        sizes = np.array([len(p) for p in pieces])
+        self._bytes = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes
+        self.digest = hashlib.sha1(repr((pieces, costs)).encode()).hexdigest()
         self._splits: dict[tuple[bytes, int], list] = {}
 
     @classmethod
@@ -72,6 +76,19 @@ class Lattice:
             pieces[i], byte_ids[value] = bytes([value]), i
         return cls(pieces, costs, byte_ids)
 
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all ids and the text borders among them; ``ends`` are the borders among the ids."""
+        data, starts, sizes = self._bytes
+        return data[ragged(starts[ids], sizes[ids])], np.append(0, np.cumsum(sizes[ids]))[ends]
+
+    def restores(self, ids: np.ndarray, ends: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> list[bool]:
+        """Whether the ids of each text decode to the text."""
+        text, borders = self.decode(ids, ends)
+        if np.array_equal(text, data) and np.array_equal(borders, offsets):
+            return [True] * (len(offsets) - 1)
+        spans = zip(borders, borders[1:], offsets, offsets[1:])
+        return [bool(np.array_equal(text[a:b], data[i:j])) for a, b, i, j in spans]
+
     def _edges(self, text: np.ndarray, unit_end: np.ndarray) -> tuple[np.ndarray, ...]:
         """All pieces in the text as (start, end, id, cost); ``unit_end`` is per byte."""
         place = np.arange(len(text))
@@ -177,18 +194,16 @@ def encode_pieces(text: Column, lattice, best: int = BEST) -> Column:
     """``ids`` of the best split and ``others``, the next ones by rising extra cost.
 
     Each of the others lists its ``changes``: from id number ``at`` on, ``size`` ids are
-    replaced by ``ids``.  A null text counts as empty and has no ids.  ``lattice`` is a
+    replaced by ``ids``.  ``restored`` says whether the ids decode to the very text.  A null text counts as empty and has no ids.  ``lattice`` is a
     broadcast ``Lattice``.
     """
-    caches: list[UnitCache] = []
 
     def encode(texts: pa.Array) -> pa.Array:
-        if not caches:
-            caches.append(UnitCache(lattice.value.best))
-        flat, sizes, others = [], [], []
+        cache = worker_cache(lattice.value.digest, lambda: lattice.value.best)
+        flat, sizes, others, restored = [], [], [], []
         for _, data, offsets in slices(texts):
             starts, ends, per_text = unit_borders(_cuts(data), offsets)
-            ids, counts, gaps = caches[0].encode(data, starts, ends)
+            ids, counts, gaps = cache.encode(data, starts, ends)
             before, unit = np.cumsum(counts) - counts, 0
             for n in per_text.tolist():
                 near = gaps[unit : unit + n]
@@ -198,31 +213,27 @@ def encode_pieces(text: Column, lattice, best: int = BEST) -> Column:
                 sizes.append(int(counts[unit : unit + n].sum()))
                 unit += n
             flat.append(ids.astype(np.int32))
+            ends = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(per_text))]
+            restored += lattice.value.restores(ids, ends, data, offsets)
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat) if flat else np.zeros(0, np.int32)))
-        return pa.StructArray.from_arrays([ids, pa.array(others, pa.list_(_OTHER))], ["ids", "others"])
+        return pa.StructArray.from_arrays([ids, pa.array(others, pa.list_(_OTHER)), pa.array(restored, pa.bool_())], ["ids", "others", "restored"])
 
-    kind = "struct<ids:array<int>,others:array<struct<cost:long,changes:array<struct<at:int,size:int,ids:array<int>>>>>>"
+    kind = "struct<ids:array<int>,others:array<struct<cost:long,changes:array<struct<at:int,size:int,ids:array<int>>>>>,restored:boolean>"
     return F.arrow_udf(encode, kind)(text)
 
 
 def decode_pieces(ids: Column, lattice) -> Column:
     """The text that a list of ids stands for."""
-    tables: list[tuple] = []
 
     def decode(lists: pa.Array) -> pa.Array:
-        if not tables:
-            sizes = np.array([len(p) for p in lattice.value.pieces])
-            tables.append((np.frombuffer(b"".join(lattice.value.pieces), np.uint8), np.cumsum(sizes) - sizes, sizes))
-        data, starts, sizes = tables[0]
-        out = []
+        out = [pa.array([], pa.string())]
         for k in range(0, len(lists), 256):
             part = lists.slice(k, 256)
-            ids = part.flatten().to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes[ids])])[np.concatenate([[0], np.cumsum(part.value_lengths().fill_null(0).to_numpy())])]
-            text = data[ragged(starts[ids], sizes[ids])]
-            out.append(pa.StringArray.from_buffers(len(part), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.string())
+            ends = np.append(0, np.cumsum(part.value_lengths().fill_null(0).to_numpy()))
+            text, borders = lattice.value.decode(part.flatten().to_numpy(), ends)
+            out.append(pa.StringArray.from_buffers(len(part), pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(text)))
+        return pa.concat_arrays(out)
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -232,8 +243,7 @@ def segment_documents(documents: DataFrame, model_path: str, best: int = BEST) -
     lattice = documents.sparkSession.sparkContext.broadcast(Lattice.load(model_path))
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", text.alias("text")).withColumn("split", encode_pieces(F.col("text"), lattice, best))
-    restored = F.col("text") == decode_pieces(F.col("split.ids"), lattice)
-    return rows.select("doc_id", "split.ids", "split.others", restored.alias("restored"))
+    return rows.select("doc_id", "split.*")
 
 
 def encode_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

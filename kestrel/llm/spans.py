@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -72,7 +72,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> tup
 def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) <= length:
-        size = 1 << int(length).bit_length()
+        size = (length >> 20) + 1 << 20
         with np.errstate(over="ignore"):
             up = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, _BASE)]))
             down = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, _INVERSE)]))

@@ -12,6 +12,7 @@ commits; files of failed or repeated attempts are in no index and are never read
 
 from __future__ import annotations
 
+import hashlib
 import os
 import string
 import zlib
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.spans import BLANKS, byte_set, slices
-from kestrel.llm.units import UnitCache, unit_borders
+from kestrel.llm.units import unit_borders, worker_cache
 from kestrel.sources.tables import table_path
 from kestrel.workspace import fresh_path, output_path, write_table
 
@@ -148,18 +149,17 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
         text = source.read()
     kind = np.min_scalar_type(max(Tokenizer.from_str(text).get_vocab_size() - 1, END_ID))
     model = spark.sparkContext.broadcast(text)
-    caches: list[UnitCache] = []
+    digest = hashlib.sha1(text.encode()).hexdigest()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not caches:
-            caches.append(UnitCache(_unit_encoder(model.value)))
+        cache = worker_cache(digest, lambda: _unit_encoder(model.value))
         part, place, writer = TaskContext.get().partitionId(), 0, None
         path = f"{folder}/part-{part:05d}-{uuid4().hex}.arrow"
         for batch in batches:
             writer = writer or SequenceWriter(path, kind)
             for row, data, offsets in slices(batch.column("text")):
                 starts, ends, per_text = unit_borders(_cuts(data), offsets)
-                ids, counts, _ = caches[0].encode(data, starts, ends)
+                ids, counts, _ = cache.encode(data, starts, ends)
                 ends = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(per_text))]
                 writer.append(np.insert(ids, ends[1:], END_ID))
                 sizes = np.diff(ends) + 1

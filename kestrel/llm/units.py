@@ -13,7 +13,7 @@ import numpy as np
 
 from kestrel.llm.spans import SpanHasher, ragged
 
-CACHED_UNITS = 1_200_000  # the cache starts anew beyond this, which bounds its memory
+CACHED_UNITS = 700_000  # the cache starts anew beyond this, which bounds its memory
 
 
 def unit_borders(cuts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,3 +58,17 @@ class UnitCache:
         slot = self.slots[np.searchsorted(self.keys, keys)][unit] if len(keys) else np.zeros(0, np.int32)
         counts = self.counts[slot].astype(np.int64)
         return self.ids[ragged(self.starts[slot], counts)], counts, self.extra[slot]
+
+
+_kept: dict[str, UnitCache] = {}
+
+
+def worker_cache(model: str, make: Callable) -> UnitCache:
+    """The cache of a model, which lives as long as the Python worker and serves all its tasks.
+
+    A worker keeps the cache of one model only.
+    """
+    if model not in _kept:
+        _kept.clear()
+        _kept[model] = UnitCache(make())
+    return _kept[model]
