@@ -148,10 +148,10 @@ def fit_field(labelled: DataFrame) -> LanguageField:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
     chosen = chosen.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= DOCUMENTS_PER_LANGUAGE)
-    sample = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("text", "lang").toPandas()
-    languages = sorted(sample["lang"].unique())
-    labels = np.searchsorted(languages, sample["lang"]) if languages else np.zeros(0, np.int64)
-    return LanguageField(languages).fit(pa.array(sample["text"], pa.string()), labels)
+    sample = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("text", "lang").toArrow()
+    languages = sorted(sample["lang"].unique().to_pylist())
+    labels = np.searchsorted(languages, sample["lang"].to_pylist()) if languages else np.zeros(0, np.int64)
+    return LanguageField(languages).fit(pa.concat_arrays([pa.array([], pa.string()), *sample["text"].cast(pa.string()).chunks]), labels)
 
 
 def predict_language(field, text: Column) -> Column:

@@ -191,8 +191,9 @@ def toxicity_score(documents: DataFrame, labels: DataFrame) -> Column:
     learn = labels.where(~apart).orderBy(order, "doc_id").limit(LABELLED_DOCUMENTS)
     check = labels.where(apart).orderBy(order, "doc_id").limit(CALIBRATION_DOCUMENTS)
 
-    weights = sequence_weights(documents, learn).toPandas()
-    model = spark.sparkContext.broadcast(WordModel(weights["key"].to_numpy(np.int64), weights["weight"].to_numpy(float)))
+    weights = sequence_weights(documents, learn).toArrow()
+    model = spark.sparkContext.broadcast(WordModel(weights["key"].to_numpy(), weights["weight"].to_numpy()))
+    del weights
     judge = _judge(model)
     known = (
         documents.select("doc_id", "text").join(F.broadcast(check), "doc_id")
