@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -36,6 +37,10 @@ BEST = 3
 REMEMBERED_SPLITS = 50_000
 BYTE_COST = 30_000  # in thousandths, like all costs
 _NONE = np.int64(1) << 40
+_COLUMNS = ["doc_id", "ids", "others", "restored"]
+_SCHEMA = (
+    "doc_id long, ids array<int>, others array<struct<cost:long,changes:array<struct<at:int,size:int,ids:array<int>>>>>, restored boolean"
+)
 _CHANGE = pa.struct([("at", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _OTHER = pa.struct([("cost", pa.int64()), ("changes", pa.list_(_CHANGE))])
 
@@ -190,37 +195,22 @@ def _alternatives(lattice: Lattice, words: list[tuple[int, bytes, int]], n: int)
     ]
 
 
-def encode_pieces(text: Column, lattice, best: int = BEST) -> Column:
-    """``ids`` of the best split and ``others``, the next ones by rising extra cost.
-
-    Each of the others lists its ``changes``: from id number ``at`` on, ``size`` ids are
-    replaced by ``ids``.  ``restored`` says whether the ids decode to the very text.  A null text counts as empty and has no ids.  ``lattice`` is a
-    broadcast ``Lattice``.
-    """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        cache = worker_cache(lattice.value.digest, lambda: lattice.value.best)
-        flat, sizes, others, restored = [], [], [], []
-        for _, data, offsets in slices(texts):
-            starts, ends, per_text = unit_borders(_cuts(data), offsets)
-            ids, counts, gaps = cache.encode(data, starts, ends)
-            before, unit = np.cumsum(counts) - counts, 0
-            for n in per_text.tolist():
-                near = gaps[unit : unit + n]
-                near = np.sort(np.argsort(near, kind="stable")[: best - 1] if n < 64 else np.argpartition(near, best - 2)[: best - 1]) + unit
-                words = [(int(before[k] - before[unit]), data[starts[k] : ends[k]].tobytes(), int(counts[k])) for k in near if gaps[k] < _NONE // 2]
-                others.append(_alternatives(lattice.value, words, best))
-                sizes.append(int(counts[unit : unit + n].sum()))
-                unit += n
-            flat.append(ids.astype(np.int32))
-            ends = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(per_text))]
-            restored += lattice.value.restores(ids, ends, data, offsets)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat) if flat else np.zeros(0, np.int32)))
-        return pa.StructArray.from_arrays([ids, pa.array(others, pa.list_(_OTHER)), pa.array(restored, pa.bool_())], ["ids", "others", "restored"])
-
-    kind = "struct<ids:array<int>,others:array<struct<cost:long,changes:array<struct<at:int,size:int,ids:array<int>>>>>,restored:boolean>"
-    return F.arrow_udf(encode, kind)(text)
+def _split_texts(lattice: Lattice, data: np.ndarray, offsets: np.ndarray, best: int) -> pa.StructArray:
+    """``ids``, ``others`` and ``restored`` of each text of a slice."""
+    cache = worker_cache(lattice.digest, lambda: lattice.best)
+    starts, ends, per_text = unit_borders(_cuts(data), offsets)
+    ids, counts, gaps = cache.encode(data, starts, ends)
+    before, unit, others = np.cumsum(counts) - counts, 0, []
+    for n in per_text.tolist():
+        near = gaps[unit : unit + n]
+        near = np.sort(np.argsort(near, kind="stable")[: best - 1] if n < 64 else np.argpartition(near, best - 2)[: best - 1]) + unit
+        words = [(int(before[k] - before[unit]), data[starts[k] : ends[k]].tobytes(), int(counts[k])) for k in near if gaps[k] < _NONE // 2]
+        others.append(_alternatives(lattice, words, best))
+        unit += n
+    borders = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(per_text))]
+    lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids.astype(np.int32)))
+    restored = pa.array(lattice.restores(ids, borders, data, offsets), pa.bool_())
+    return pa.StructArray.from_arrays([lists, pa.array(others, pa.list_(_OTHER)), restored], ["ids", "others", "restored"])
 
 
 def decode_pieces(ids: Column, lattice) -> Column:
@@ -239,11 +229,22 @@ def decode_pieces(ids: Column, lattice) -> Column:
 
 
 def segment_documents(documents: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
-    """``doc_id, ids, others`` of every document, and whether the ids restore the text exactly."""
+    """The ``best`` cheapest splits (two or more) of every row of ``documents(doc_id, text)``.
+
+    Returns ``doc_id``, the ``ids`` of the best split, ``others``, the next ones by rising
+    extra cost, and whether the ids decode to the very text (``restored``).  Each of the
+    others lists its ``changes``: from id number ``at`` on, ``size`` ids are replaced by
+    ``ids``.  A null text counts as empty and has no ids.
+    """
     lattice = documents.sparkSession.sparkContext.broadcast(Lattice.load(model_path))
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", text.alias("text")).withColumn("split", encode_pieces(F.col("text"), lattice, best))
-    return rows.select("doc_id", "split.*")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in slices(batch.column("text")):
+                found = _split_texts(lattice.value, data, offsets, best)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), *found.flatten()], _COLUMNS)
+
+    return documents.select("doc_id", "text").mapInArrow(split, _SCHEMA)
 
 
 def encode_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

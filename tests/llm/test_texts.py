@@ -115,8 +115,8 @@ def test_pieces_restore_every_text(spark, docs):
     found = pieces.segment_documents(rows, os.path.join(TOKENIZERS, pieces.MODEL_FILE)).collect()
     assert len(found) == len(ODD) + 1 and all(r.restored for r in found)
     lattice = spark.sparkContext.broadcast(pieces.Lattice.load(os.path.join(TOKENIZERS, pieces.MODEL_FILE)))
-    split = rows.select("text", pieces.encode_pieces(F.col("text"), lattice).alias("s")).select("text", "s.ids")
-    assert split.where(F.coalesce("text", F.lit("")) != pieces.decode_pieces(F.col("ids"), lattice)).count() == 0
+    split = pieces.segment_documents(rows, os.path.join(TOKENIZERS, pieces.MODEL_FILE)).select(pieces.decode_pieces(F.col("ids"), lattice).alias("text"))
+    assert sorted(r.text for r in split.collect()) == sorted(r.text or "" for r in rows.select("text").collect())
     changed = next(r for r in found if r.doc_id == 7)
     assert [o.cost for o in changed.others] == sorted(o.cost for o in changed.others) and len(changed.others) == 2
 
