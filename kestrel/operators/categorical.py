@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import to_array
 
-# Largest dictionary a job will turn into literal expressions (per column).
-MAX_LITERAL_CODES = 10_000
-
 
 def category_dictionary(df: DataFrame, columns: Sequence[str], value_type: str = "int") -> DataFrame:
     """Dense 0-based codes for each distinct value of each column, in ascending value order.
@@ -30,22 +27,22 @@ def category_dictionary(df: DataFrame, columns: Sequence[str], value_type: str =
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def dictionary_values(dictionary: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Collect a (column, value, code) dictionary, checking it is small enough for literals."""
-    sizes = {r["column"]: r["n"] for r in dictionary.groupBy("column").agg(F.count("*").alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > MAX_LITERAL_CODES}
-    if too_big:
-        raise ValueError(f"too many categories for one-hot blocks: {too_big}")
-    rows = dictionary.select("column", "value", "code").collect()
-    out: dict[str, list] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column"], r["code"])):
-        out[r["column"]].append(r["value"])
-    return out
+def one_hot_blocks(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each column by its indicator array: 1.0 at the value's code, no level dropped.
+
+    ``dictionary`` (column, value, code) is joined once per column, so it may be of any
+    size.  Rows with a value that it lacks, null included, are left out.
+    """
+    sizes = {r["column"]: r["count"] for r in dictionary.groupBy("column").count().collect()}
 
+    def zeros(n: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), n)
 
-def one_hot_block(col: Column, values: Sequence) -> list[Column]:
-    """Indicator columns, one per dictionary value, in code order (no level dropped)."""
-    return [F.when(col == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in values]
+    for c in columns:
+        codes = dictionary.where(F.col("column") == c).select(F.col("value").alias(c), "code")
+        after = F.lit(sizes.get(c, 1) - 1) - F.col("code")
+        df = df.join(codes, c).withColumn(c, F.concat(zeros(F.col("code")), F.array(F.lit(1.0)), zeros(after))).drop("code")
+    return df
 
 
 def fit_string_indexer(df: DataFrame, input_col: str, output_col: str, order: str = "frequencyDesc"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,48 +13,23 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import to_vector
 
-# Widest design matrix whose d x d Gram matrix is summed per partition.
-MAX_GRAM_WIDTH = 4096
 
+def _mean_gradient(rows: DataFrame, w: np.ndarray) -> np.ndarray:
+    """Mean of x (x . w - y) over all rows; each task passes on one vector."""
 
-def gram_statistics(df: DataFrame, features: str = "features", label: str = "label"):
-    """(X^T X, X^T y, n) over all rows in one distributed pass.
-
-    Each task folds its rows into a d x d matrix with NumPy and emits one row; Spark
-    then sums those per-partition partials.  The work and the shuffle grow with the
-    number of partitions times d^2, never with the number of rows.
-    """
-    first = df.select(F.size(features).alias("d")).where(F.col("d").isNotNull()).head()
-    if first is None:
-        return None, None, 0
-    dim = int(first["d"])
-    if dim > MAX_GRAM_WIDTH:
-        raise ValueError(f"{dim} features is too wide for a Gram matrix")
-
-    def partial(batches):
-        gram = np.zeros((dim, dim))
-        xty = np.zeros(dim)
-        n = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x"].to_numpy()).astype(float)
-            y = pdf["y"].to_numpy(dtype=float)
-            gram += x.T @ x
-            xty += x.T @ y
-            n += len(y)
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, n = np.zeros(len(w)), 0
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["x"].to_numpy())
+                total += (x @ w - batch["y"].to_numpy(dtype=float)) @ x
+                n += len(batch)
         if n:
-            yield pd.DataFrame({"g": [gram.ravel()], "b": [xty], "n": [n]})
+            yield pd.DataFrame({"total": [total], "n": [n]})
 
-    parts = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).mapInPandas(
-        partial, "g array<double>, b array<double>, n long"
-    )
-    row = parts.select(
-        Summarizer.sum(to_vector("g")).alias("g"), Summarizer.sum(to_vector("b")).alias("b"), F.sum("n").alias("n")
-    ).head()
-    if row is None or row["n"] is None:
-        return None, None, 0
-    return row["g"].toArray().reshape(dim, dim), row["b"].toArray(), int(row["n"])
+    parts = rows.mapInPandas(partial, "total array<double>, n long")
+    row = parts.select(Summarizer.sum(to_vector("total")).alias("total"), F.sum("n").alias("n")).first()
+    return row["total"].toArray() / row["n"]
 
 
 def gradient_descent_least_squares(
@@ -63,19 +39,17 @@ def gradient_descent_least_squares(
     """Least squares without intercept or penalty by full-batch gradient steps.
 
     w_0 = 0; w_t = w_{t-1} - step / sqrt(t) * (1/n) * sum_i x_i (x_i . w_{t-1} - y_i),
-    stopping early once ||w_t - w_{t-1}|| < tolerance * max(||w_t||, 1).  The full-batch
-    gradient equals (X^T X w - X^T y) / n, so the data is read once for X^T X and X^T y
-    and the steps run on those d x d sums.
+    stopping early once ||w_t - w_{t-1}|| < tolerance * max(||w_t||, 1).  Every step reads
+    ``df`` once, so it should be a stored table.
     """
-    gram, xty, n = gram_statistics(df, features, label)
-    if not n:
+    rows = df.select(F.col(features).cast("array<double>").alias("x"), F.col(label).cast("double").alias("y")).where("x is not null and y is not null")
+    first = rows.select(F.size("x").alias("width")).first()
+    if first is None:
         return []
-    w = np.zeros(len(xty))
+    w = np.zeros(first["width"])
     for t in range(1, iterations + 1):
-        grad = (gram @ w - xty) / n
-        new_w = w - (step / math.sqrt(t)) * grad
-        delta = float(np.linalg.norm(new_w - w))
-        w = new_w
-        if delta < tolerance * max(float(np.linalg.norm(w)), 1.0):
+        change = step / math.sqrt(t) * _mean_gradient(rows, w)
+        w = w - change
+        if np.linalg.norm(change) < tolerance * max(np.linalg.norm(w), 1.0):
             break
-    return [float(v) for v in w]
+    return w.tolist()

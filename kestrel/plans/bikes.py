@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import binarize, bucketize, interaction, polynomial_expand
 from kestrel.functions.vectors import dot, lit_array
-from kestrel.operators.categorical import category_dictionary, dictionary_values, one_hot_block
+from kestrel.operators.categorical import category_dictionary, one_hot_blocks
 from kestrel.operators.dedup import distinct_by_key
 from kestrel.operators.regression import gradient_descent_least_squares
 from kestrel.sources.tables import read_table, table_path
@@ -101,33 +101,23 @@ def bike_category_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_dictionary(read_table(spark, base_dir, "bike_hours"), CATEGORICAL)
 
 
-def design_matrix_of(hours: DataFrame) -> DataFrame:
+def bike_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled feature rows: one-hot blocks of the eight categories, then four measures.
 
-    The category dictionary is collected (its size is checked) and turned into literal
-    comparisons, so building the matrix is a single projection with no join.
+    Codes come from every row, so a value seen only on a row with a missing measure still
+    has its place.
     """
-    used = CATEGORICAL + MEASURES + ["casual", "registered"]
-    clean = hours.dropna(subset=used)
-    # Codes come from every row (the same dictionary as bike_category_dictionary), so a
-    # value seen only on a row with a missing measure still has its column.
-    codes = dictionary_values(category_dictionary(hours, CATEGORICAL), CATEGORICAL)
-    blocks = []
-    for c in CATEGORICAL:
-        blocks.extend(one_hot_block(F.col(c), codes[c]))
-    blocks.extend(F.col(m).cast("double") for m in MEASURES)
-    return clean.select(
+    tag = fingerprint(table_path(base_dir, "bike_hours"), "categories")
+    codes = write_table(bike_category_dictionary(spark, base_dir), output_path(spark, "bikes", f"categories-{tag}"))
+    rows = bike_rows(spark, base_dir).dropna(subset=CATEGORICAL + MEASURES + ["casual", "registered"])
+    measures = F.array(*(F.col(m).cast("double") for m in MEASURES))
+    return one_hot_blocks(rows, codes, CATEGORICAL).select(
         *KEY,
         (F.col("casual") + F.col("registered")).cast("double").alias("label"),
-        F.array(*blocks).alias("features"),
+        F.concat(*CATEGORICAL, measures).alias("features"),
     )
 
 
-def bike_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled feature matrix for hourly rental demand."""
-    return design_matrix_of(bike_rows(spark, base_dir))
-
-
 def bike_demand_gradient_descent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten full-batch gradient steps of least squares, predictions for every design row."""
     tag = fingerprint(table_path(base_dir, "bike_hours"), "design")
