@@ -41,14 +41,10 @@ def array_sum(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
-    """Struct(dist, cluster) of the nearest of a few fixed centers, squared distance.
+def nearest_center(features: Column, centers: Column) -> Column:
+    """Struct(dist, cluster) of the nearest of an array of struct(cluster, center), by squared distance.
 
-    Ties go to the smaller center number because structs compare field by field.
-    The centers are literals, so this only suits a small, bounded number of them.
+    Ties go to the smaller cluster number because structs compare field by field.
     """
-    options = [
-        F.struct(squared_distance(features, lit_array(c)).alias("dist"), F.lit(i).alias("cluster"))
-        for i, c in enumerate(centers)
-    ]
-    return F.array_min(F.array(*options))
+    return F.array_min(F.transform(
+        centers, lambda c: F.struct(squared_distance(features, c["center"]).alias("dist"), c["cluster"].alias("cluster"))))

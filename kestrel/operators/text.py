@@ -9,23 +9,18 @@ from pyspark.ml.feature import HashingTF, Word2Vec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import to_array
-
 
 def hashed_term_counts(df: DataFrame, key: str, tokens: str, num_features: int) -> DataFrame:
     """(key, bucket, tf): term counts per hash bucket (MurmurHash3 x86_32, seed 42, UTF-8).
 
-    Rows with null or empty token arrays produce nothing.  The bucket vector is
-    expanded to its non-zero entries, so downstream work is keyed by bucket.  The
-    expansion walks all ``num_features`` positions of each row's vector (Spark exposes
-    no sparse view of a vector column), so this suits bucket counts in the thousands.
+    Rows with null or empty token arrays produce nothing.  Only the non-zero entries of a
+    row's vector are read, whatever the number of buckets.
     """
     staged = df.where(F.col(tokens).isNotNull() & (F.size(tokens) > 0)).select(key, tokens)
-    tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(staged)
-    dense = to_array("_tf")
-    nonzero = F.filter(F.transform(dense, lambda v, i: F.struct(i.alias("bucket"), v.alias("tf"))), lambda s: s["tf"] != 0)
-    return tf.select(key, F.explode(nonzero).alias("e")).select(key, F.col("e.bucket").cast("int").alias("bucket"),
-                                                              F.col("e.tf").alias("tf"))
+    hashed = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(staged)
+    entries = hashed.select(key, F.unwrap_udt("_tf").alias("_tf")).select(
+        key, F.explode(F.arrays_zip(F.col("_tf.indices").alias("bucket"), F.col("_tf.values").alias("tf"))).alias("e"))
+    return entries.select(key, "e.bucket", "e.tf")
 
 
 def idf_weights(term_counts: DataFrame, key: str, term: str, n_docs: int) -> DataFrame:

@@ -16,7 +16,7 @@ from kestrel.operators.partitioning import spread
 from kestrel.operators.similarity import JaccardLSH
 from kestrel.sources.delimited import read_labeled_text, write_labeled_text
 from kestrel.sources.tables import read_table, table_path
-from kestrel.workspace import fingerprint, fresh_path, load_model, output_path, write_table
+from kestrel.workspace import fingerprint, fresh_path, load_model, output_path, stored_table, write_table
 
 NUM_BUCKETS = 1000
 FIXED_VOCABULARY = ["the", "and", "you"]
@@ -136,7 +136,8 @@ def email_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def email_count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the 3 most frequent terms found in at least 2 emails; the vocabulary is stored."""
-    counts = text.token_counts(email_regex_tokens(spark, base_dir), "msg_id", "tokens")
+    counts = write_table(text.token_counts(email_regex_tokens(spark, base_dir), "msg_id", "tokens"),
+                         output_path(spark, "emails", f"word-counts-{_tag(base_dir)}"))
     vocab = write_table(text.learn_vocabulary(counts, "msg_id", vocab_size=3, min_df=2),
                         output_path(spark, "emails", f"vocabulary-{_tag(base_dir, 3, 2)}"))
     # The vocabulary holds at most vocab_size rows.
@@ -248,13 +249,14 @@ def spam_scores_from_saved_model(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def word_sets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """msg_id, label and the distinct regex tokens of each email.
+    """msg_id, label and the distinct regex tokens of each email, written once per session.
 
     Null bodies and empty sets are kept here and skipped by the signature step (they
     have no MinHash and so never pair); filtering them here would let Spark push the
     tokenising filter below the spread and run it in the scan task.
     """
-    return emails(spark, base_dir).select("msg_id", "label", F.array_distinct(word_tokens("body")).alias("tokens"))
+    sets = emails(spark, base_dir).select("msg_id", "label", F.array_distinct(word_tokens("body")).alias("tokens"))
+    return stored_table(spark, output_path(spark, "emails", f"word-sets-{_tag(base_dir)}"), lambda: sets)
 
 
 def email_minhash_signature(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.vectors import nearest_center, to_array, to_vector
 from kestrel.operators import metrics, supervised
 from kestrel.operators.clustering import kmeans_assign, top_members
+from kestrel.operators.ordering import global_row_number
 from kestrel.operators.partitioning import spread
 from kestrel.operators.similarity import EuclideanLSH
 from kestrel.operators.splits import random_split
@@ -29,8 +30,7 @@ WIDTH = 12
 SEED = 42
 SPLIT_SEED = 1234
 LOGISTIC_PARAMS = dict(maxIter=10, regParam=0.3, elasticNetParam=0.8)
-# Largest number of label classes whose centroids are handled as literals.
-MAX_CENTROIDS = 1000
+CENTROIDS_PER_BLOCK = 256  # compared with a sample in one row
 
 # DuckDB: the LIBSVM parse of the samples table (shared by the statements below).
 PARSED_SAMPLES_CTE = r"""
@@ -215,22 +215,23 @@ def samples_chi_square_select(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("sample_id", F.lit(pos).alias("position"), F.col("features")[pos - 1].alias("value"))
 
 
-def _label_centroids(df: DataFrame) -> list[tuple[float, list[float]]]:
-    """Mean feature vector of each label, ordered by label (one row per class)."""
-    exploded = df.select("label", F.posexplode("features").alias("p", "x"))
-    means = exploded.groupBy("label", "p").agg(F.avg("x").alias("m"))
-    per_label = means.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("p", "m"))).alias("c"))
-    rows = per_label.limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError("too many labels to use their means as centroids")
-    return sorted((float(r["label"]), [float(s["m"]) for s in r["c"]]) for r in rows)
+def _label_centroids(df: DataFrame) -> DataFrame:
+    """Mean feature vector of each label, numbered by label, in blocks: (block, centers)."""
+    means = df.select("label", F.posexplode("features").alias("p", "x")).groupBy("label", "p").agg(F.avg("x").alias("m"))
+    per_label = means.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("p", "m")))["m"].alias("center"))
+    cluster = (F.col("number") - 1).cast("int")
+    numbered = global_row_number(per_label, ["label"], "number").select(cluster.alias("cluster"), "center")
+    block = F.floor(F.col("cluster") / CENTROIDS_PER_BLOCK).cast("int").alias("block")
+    return numbered.groupBy(block).agg(F.collect_list(F.struct("cluster", "center")).alias("centers"))
 
 
 def _centroid_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     df = parsed_samples(spark, base_dir)
-    centers = [c for _, c in _label_centroids(df)]
-    near = nearest_center(F.col("features"), centers)
-    return df.select("sample_id", near["cluster"].cast("int").alias("cluster"), near["dist"].alias("dist"))
+    blocks = write_table(_label_centroids(df), output_path(spark, "samples", f"label-centroids-{_tag(base_dir, 'centroids')}"))
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    rows = df.select("sample_id", "features", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
+    near = rows.join(blocks, "block").select("sample_id", nearest_center(F.col("features"), F.col("centers")).alias("near"))
+    return near.groupBy("sample_id").agg(F.min("near").alias("near")).select("sample_id", "near.cluster", "near.dist")
 
 
 def sample_centroid_distance(spark: SparkSession, base_dir: str) -> DataFrame:
