@@ -10,25 +10,29 @@ A logistic curve over these two numbers, fitted on labelled texts that the count
 out, turns them into a probability.
 
 The count table has one row per distinct six-byte sequence and is built by a Spark
-aggregation.  What goes to the tasks is a pair of fixed-size lookup tables (``SLOTS``
-entries each), whatever the size of the corpus.
+aggregation.  Every learned weight is kept under its whole key.  The weights go to the
+tasks in blocks of about ``BLOCK_KEYS``; a text's sums grow from block to block, so a
+larger vocabulary takes more passes over the texts and not more memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import LETTERS, LOWER, distinct_words, mix, slices, word_spans
+from kestrel.llm.spans import LETTERS, LOWER, distinct_words, slices, word_spans
 from kestrel.sources.tables import table_path
+from kestrel.workspace import output_path, write_table
 
 ORDER = 6  # bytes in a counted sequence: five of context and the one predicted
 DISCOUNT = 0.75
-SLOTS = 1 << 22
+BLOCK_KEYS = 1 << 23  # weights that a task holds at a time, 12 bytes each
 LABELLED_DOCUMENTS = 60_000  # at most so many labelled texts feed the class counts
 HELD_SEQUENCES = 500_000  # counted sequences that a task keeps before it passes them on
 CALIBRATION_DOCUMENTS = 8_000  # and so many others the logistic curve
@@ -80,7 +84,7 @@ def sequence_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``documents(doc_id, text)`` all feed the shared lower order; ``labels(doc_id, toxic)``
     name the class of some of them and must be small enough to send to every task.
     Returns ``key, weight``; a context's key is negative and gives the weight of any new
-    byte after it.
+    byte after it.  A sequence's weight is what it adds to that of its context.
     """
     counts = (
         documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id", "left").select("text", "toxic")
@@ -113,46 +117,87 @@ def sequence_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"all_{kind}"), F.lit(1))
         return seen + left_over(kind) * F.col("shared")
 
-    labelled = counts.where("all_toxic + all_ordinary > 0").join(endings, "shorter")
+    labelled = counts.where("toxic + ordinary > 0").join(endings, "shorter")
     new_byte = F.log(left_over("toxic") / left_over("ordinary"))
     rows = F.array(
-        F.struct(F.col("sequence").alias("key"), F.log(chance("toxic") / chance("ordinary")).alias("weight")),
+        F.struct(F.col("sequence").alias("key"), (F.log(chance("toxic") / chance("ordinary")) - new_byte).alias("weight")),
         F.struct((-F.col("context") - 1).alias("key"), new_byte.alias("weight")),
     )
     return labelled.select(F.inline(rows)).groupBy("key").agg(F.first("weight").alias("weight"))
 
 
-class WordModel:
-    """Fixed-size lookup tables of sequence weights; ``judge`` gives each text's two numbers."""
+class WeightBlock:
+    """Some of the weights, sorted by key."""
 
     def __init__(self, keys: np.ndarray, weights: np.ndarray):
-        self.tags, self.weights = np.zeros(SLOTS, np.uint8), np.zeros(SLOTS, np.float32)
-        slot, tag = self._place(keys)
-        self.tags[slot], self.weights[slot] = tag, weights
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.weights = np.append(weights[order], 0).astype(np.float32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Weight of each key, 0 for those that the block does not have."""
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.weights[at], 0)
+
+    def word_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sum of the block's weights and length of every word, and the number of words per text."""
+        keys, word, word_of, per_text = _word_sequences(data, offsets)
+        sums = np.bincount(word, self.find(keys) + self.find(-(keys >> 8) - 1))
+        return sums[word_of], np.bincount(word)[word_of], per_text
+
+
+def weight_blocks(weights: DataFrame) -> list[Broadcast]:
+    """All rows of ``weights(key, weight)``, in as many blocks as their number asks for."""
+    spark = weights.sparkSession
+    weights = write_table(weights, output_path(spark, "sequence-weights"))
+    count = max(1, ceil(weights.count() / BLOCK_KEYS))
+    blocks = []
+    for number in range(count):
+        rows = weights.where(F.pmod(F.xxhash64("key"), F.lit(count)) == number).toArrow()
+        blocks.append(spark.sparkContext.broadcast(WeightBlock(rows["key"].to_numpy(), rows["weight"].to_numpy())))
+    return blocks
+
+
+def _sums_so_far(sums: pa.Array, row: int, texts: int) -> np.ndarray | int:
+    """Word sums that earlier blocks gave to some texts; none before the first block."""
+    return 0 if sums.null_count else np.frombuffer(b"".join(sums.slice(row, texts).to_pylist()))
+
+
+def _add_sums(block: Broadcast):
+    @F.arrow_udf("binary")
+    def add(texts: pa.Array, sums: pa.Array) -> pa.Array:
+        rows = []
+        for row, data, offsets in slices(texts):
+            found, _, per_text = block.value.word_sums(data, offsets)
+            found = found + _sums_so_far(sums, row, len(per_text))
+            rows += [part.tobytes() for part in np.split(found, np.cumsum(per_text)[:-1])]
+        return pa.array(rows, pa.binary())
 
-    @staticmethod
-    def _place(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = mix(keys.astype(np.uint64))
-        return (mixed % np.uint64(SLOTS)).astype(np.int64), (mixed >> np.uint64(56)).astype(np.uint8) | np.uint8(1)
+    return add
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slot, tag = self._place(keys)
-        return self.tags[slot] == tag, self.weights[slot]
 
-    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _judge(block: Broadcast):
+    @F.arrow_udf("struct<whole:double,even:double>")
+    def judge(texts: pa.Array, sums: pa.Array) -> pa.Array:
         whole, even = np.zeros(len(texts)), np.zeros(len(texts))
         for row, data, offsets in slices(texts):
-            keys, word, word_of, per_text = _word_sequences(data, offsets)
-            if not len(word):
-                continue
-            known, weight = self._find(keys)
-            known_context, new_byte = self._find(-(keys >> 8) - 1)
-            weight = np.where(known, weight, np.where(known_context, new_byte, 0))
-            sums = np.bincount(word, weight)
+            found, lengths, per_text = block.value.word_sums(data, offsets)
+            found = found + _sums_so_far(sums, row, len(per_text))
             text = row + np.repeat(np.arange(len(per_text)), per_text)
-            np.maximum.at(whole, text, sums[word_of])
-            np.maximum.at(even, text, (sums / np.bincount(word))[word_of])
-        return whole, even
+            np.maximum.at(whole, text, found)
+            np.maximum.at(even, text, found / lengths)
+        return pa.StructArray.from_arrays([pa.array(whole), pa.array(even)], ["whole", "even"])
+
+    return judge
+
+
+def judge_texts(documents: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """``document, x``: each row of ``documents`` as a struct, and the numbers its text is judged by."""
+    rows = documents.select(F.struct("*").alias("document"), F.lit(None).cast("binary").alias("sums"))
+    for block in blocks[:-1]:
+        rows = rows.select("document", _add_sums(block)("document.text", "sums").alias("sums"))
+        rows = write_table(rows, output_path(documents.sparkSession, "word-sums"))
+    return rows.select("document", _judge(blocks[-1])("document.text", "sums").alias("x"))
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -168,46 +213,28 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _judge(model):
-    @F.arrow_udf("struct<whole:double,even:double>")
-    def judge(texts: pa.Array) -> pa.Array:
-        whole, even = model.value.judge(texts)
-        return pa.StructArray.from_arrays([pa.array(whole), pa.array(even)], ["whole", "even"])
-
-    return judge
-
-
-def toxicity_score(documents: DataFrame, labels: DataFrame) -> Column:
-    """Fit on ``labels(doc_id, toxic)`` and return a function of a text column: P(toxic).
+def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit on ``labels(doc_id, toxic)`` and return ``document, score``: each row and P(toxic).
 
     Rows with a null ``doc_id`` or ``toxic`` teach nothing, and of several labels of one
     text the largest counts.  Null and empty texts get the score of a harmless text.
     Without both a toxic and an ordinary label every score is 0.
     """
-    spark = documents.sparkSession
     order = F.xxhash64("doc_id")
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     apart = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) == 0
     learn = labels.where(~apart).orderBy(order, "doc_id").limit(LABELLED_DOCUMENTS)
     check = labels.where(apart).orderBy(order, "doc_id").limit(CALIBRATION_DOCUMENTS)
 
-    weights = sequence_weights(documents, learn).toArrow()
-    model = spark.sparkContext.broadcast(WordModel(weights["key"].to_numpy(), weights["weight"].to_numpy()))
-    del weights
-    judge = _judge(model)
-    known = (
-        documents.select("doc_id", "text").join(F.broadcast(check), "doc_id")
-        .select(judge("text").alias("x"), "toxic").select("x.whole", "x.even", "toxic").toPandas()
-    )
+    blocks = weight_blocks(sequence_weights(documents, learn))
+    known = judge_texts(documents.select("doc_id", "text").join(F.broadcast(check), "doc_id"), blocks)
+    known = known.select("x.*", "document.toxic").toPandas()
     if known["toxic"].nunique() < 2:
-        return lambda text: F.lit(0.0)
-    curve = _fit_curve(known[["whole", "even"]].to_numpy(float), known["toxic"].to_numpy(float))
-
-    def score(text: Column) -> Column:
-        x = judge(text)
-        return 1 / (1 + F.exp(-(float(curve[0]) + float(curve[1]) * x["whole"] + float(curve[2]) * x["even"])))
-
-    return score
+        return documents.select(F.struct("*").alias("document"), F.lit(0.0).alias("score"))
+    inputs = [name for name in known.columns if name != "toxic"]
+    start, *slopes = _fit_curve(known[inputs].to_numpy(float), known["toxic"].to_numpy(float)).tolist()
+    height = sum((slope * F.col("x")[name] for slope, name in zip(slopes, inputs)), F.lit(start))
+    return judge_texts(documents, blocks).select("document", (1 / (1 + F.exp(-height))).alias("score"))
 
 
 def _fold() -> Column:
@@ -221,12 +248,10 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(table_path(base_dir, "documents"))
     labels = spark.read.parquet(table_path(base_dir, "labels")).where(_fold() != 0)
-    score = toxicity_score(documents, labels)
-    return documents.select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), score(F.col("text")).alias("score")) \
-        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scores = toxicity_scores(documents.select("doc_id", "text"), labels).select("document.doc_id", "score")
+    return scores.select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose toxicity score is below 0.5, with all their columns."""
-    score = toxicity_score(documents, labels.where(_fold() != 0))
-    return documents.where(score(F.col("text")) < 0.5)
+    return toxicity_scores(documents, labels.where(_fold() != 0)).where("score < 0.5").select("document.*")
