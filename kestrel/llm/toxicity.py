@@ -1,13 +1,16 @@
 """Toxicity scores from two class-conditional Kneser-Ney letter models.
 
-A toxic and an ordinary model each predict the next byte of a word from the five bytes
-before it.  Both are smoothed by interpolated Kneser-Ney and back off to the same lower
-order, whose continuation counts come from the words of every document, labelled or not;
-so an expression that neither class has seen costs the same under both and says nothing,
-while a known start with a new ending still counts.  A text is judged by its most toxic
-word: the difference of the two log-likelihoods, whole and divided by the word's length.
-A logistic curve over these two numbers, fitted on labelled texts that the counts left
-out, turns them into a probability.
+A toxic and an ordinary model each predict the next byte of a text from the five bytes
+before it, across word borders too.  Both are smoothed by interpolated Kneser-Ney and back
+off to the same lower order, whose continuation counts come from the words of every
+document, labelled or not; so an expression that neither class has seen costs the same
+under both and says nothing, while a known start with a new ending still counts.
+
+A text is judged by the difference of its two log-likelihoods: that of the whole text,
+divided by its length; the largest of a word that follows on others; and the largest of a
+word by itself, whole and divided by its length, so that one insult shows in a long text.
+A logistic curve over these numbers, fitted on labelled texts that the counts left out,
+turns them into a probability.
 
 The count table has one row per distinct six-byte sequence and is built by a Spark
 aggregation.  Every learned weight is kept under its whole key.  The weights go to the
@@ -26,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import LETTERS, LOWER, distinct_words, slices, word_spans
+from kestrel.llm.spans import LETTERS, LOWER, distinct_words, ragged, slices, word_spans
 from kestrel.sources.tables import table_path
 from kestrel.workspace import output_path, write_table
 
@@ -53,6 +56,25 @@ def _word_sequences(data: np.ndarray, offsets: np.ndarray):
     return keys[inner], np.repeat(np.arange(len(begin)), framed)[inner], word_of, per_text
 
 
+def _border_sequences(data: np.ndarray, offsets: np.ndarray):
+    """Sequences that end early in a word and so begin in the words before it: the key and
+    word of every occurrence, and whether that word is the first of its text."""
+    low = LOWER[data]
+    starts, ends, per_text = word_spans(low, offsets, LETTERS)
+    lengths = ends - starts
+    begin = np.cumsum(lengths + 1) - lengths - 1
+    text = np.full(int(lengths.sum()) + len(lengths) + 1, 32, np.int64)
+    text[ragged(begin + 1, lengths)] = low[ragged(starts, lengths)]
+    first = np.repeat((np.cumsum(per_text) - per_text), per_text)
+    early = np.minimum(lengths + 1, ORDER - 2)
+    word, end = np.repeat(np.arange(len(begin)), early), ragged(begin + 1, early)
+    before = end - np.repeat(begin[first], early)
+    keys = text[end]
+    for back in range(1, ORDER):
+        keys |= np.where(before >= back, text[end - back], 0) << (8 * back)
+    return keys, word, (first == np.arange(len(first)))[word]
+
+
 def _sum_by_sequence(counts: list[np.ndarray]) -> np.ndarray:
     """Add up count tables, whose rows are sequences, toxic counts and ordinary counts."""
     counts = np.hstack(counts)
@@ -71,7 +93,9 @@ def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             label = np.repeat(toxic[row : row + len(per_text)], per_text)
             words = int(word.max()) + 1 if len(word) else 0
             seen = (np.bincount(word_of[label == kind], minlength=words)[word] for kind in (1, 0))
-            total = _sum_by_sequence([total, np.stack([keys, *seen])])
+            across, at, first = _border_sequences(data, offsets)
+            across, kinds = across[~first], label[at[~first]]
+            total = _sum_by_sequence([total, np.stack([keys, *seen]), np.stack([across, kinds == 1, kinds == 0])])
             if total.shape[1] > HELD_SEQUENCES:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in total], names)
                 total = total[:, :0]
@@ -140,10 +164,16 @@ class WeightBlock:
         return np.where(self.keys[at] == keys, self.weights[at], 0)
 
     def word_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum of the block's weights and length of every word, and the number of words per text."""
+        """Sums of the block's weights for every word, by itself and after the words before it;
+        then the length of every word and the number of words per text."""
         keys, word, word_of, per_text = _word_sequences(data, offsets)
-        sums = np.bincount(word, self.find(keys) + self.find(-(keys >> 8) - 1))
-        return sums[word_of], np.bincount(word)[word_of], per_text
+        weights = self.find(keys) + self.find(-(keys >> 8) - 1)
+        alone, late = np.bincount(word, weights), np.bincount(word, weights * (keys >> 8 * (ORDER - 1) > 0))
+        keys, at, _ = _border_sequences(data, offsets)
+        keys, place = np.unique(keys, return_inverse=True)
+        weights = self.find(keys) + self.find(-(keys >> 8) - 1)
+        early = np.bincount(at, weights[place], len(word_of))
+        return np.column_stack([alone[word_of], late[word_of] + early]), np.bincount(word)[word_of], per_text
 
 
 def weight_blocks(weights: DataFrame) -> list[Broadcast]:
@@ -160,7 +190,7 @@ def weight_blocks(weights: DataFrame) -> list[Broadcast]:
 
 def _sums_so_far(sums: pa.Array, row: int, texts: int) -> np.ndarray | int:
     """Word sums that earlier blocks gave to some texts; none before the first block."""
-    return 0 if sums.null_count else np.frombuffer(b"".join(sums.slice(row, texts).to_pylist()))
+    return 0 if sums.null_count else np.frombuffer(b"".join(sums.slice(row, texts).to_pylist())).reshape(-1, 2)
 
 
 def _add_sums(block: Broadcast):
@@ -177,16 +207,21 @@ def _add_sums(block: Broadcast):
 
 
 def _judge(block: Broadcast):
-    @F.arrow_udf("struct<whole:double,even:double>")
+    names = ["whole", "even", "passage", "text"]
+
+    @F.arrow_udf(f"struct<{','.join(f'{name}:double' for name in names)}>")
     def judge(texts: pa.Array, sums: pa.Array) -> pa.Array:
-        whole, even = np.zeros(len(texts)), np.zeros(len(texts))
+        whole, even, passage, text = np.zeros((4, len(texts)))
         for row, data, offsets in slices(texts):
             found, lengths, per_text = block.value.word_sums(data, offsets)
-            found = found + _sums_so_far(sums, row, len(per_text))
-            text = row + np.repeat(np.arange(len(per_text)), per_text)
-            np.maximum.at(whole, text, found)
-            np.maximum.at(even, text, found / lengths)
-        return pa.StructArray.from_arrays([pa.array(whole), pa.array(even)], ["whole", "even"])
+            alone, after = (found + _sums_so_far(sums, row, len(per_text))).T
+            of = np.repeat(np.arange(len(per_text)), per_text)
+            np.maximum.at(whole, row + of, alone)
+            np.maximum.at(even, row + of, alone / lengths)
+            np.maximum.at(passage, row + of, after)
+            letters = np.bincount(of, lengths, len(per_text))
+            text[row : row + len(per_text)] = np.bincount(of, after, len(per_text)) / np.maximum(letters, 1)
+        return pa.StructArray.from_arrays([pa.array(x) for x in (whole, even, passage, text)], names)
 
     return judge
 
