@@ -115,6 +115,7 @@ def sequence_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .mapInArrow(_count_sequences, "sequence long, toxic long, ordinary long")
         .groupBy("sequence").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
+    counts = write_table(counts, output_path(documents.sparkSession, "sequence-counts"))
     context = F.shiftright("sequence", 8)
     shorter = F.col("sequence").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
     same_context, same_end = Window.partitionBy("context"), Window.partitionBy("shorter")
