@@ -155,3 +155,18 @@ def test_chats_come_back_from_their_texts(spark):
         assert [chats.unescape(raw[s.start : s.end]).decode() for s in found[conversation].loss] == [x for _, r, x in said if r == "assistant"]
         assert "</s>" not in found[conversation].text and "[INST]" not in found[conversation].text
     assert chats.format_chats(frame.limit(0)).count() == 0
+
+
+def test_long_conversations_are_cut_and_rows_without_id_stay_single(spark, monkeypatch):
+    # Turns made up for the test.
+    turns = [(c, t, "assistant" if t % 2 else "user", f"{c} says <| {t}") for c in range(4) for t in range(40 if c == 2 else 2)]
+    whole = {r.conv_id: r for r in chats.chat_digests(chats.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).collect()}
+    table = pa.table({"conv_id": [t[0] for t in turns], "role": [t[2] for t in turns], "text": [t[3] for t in turns]})
+    monkeypatch.setattr(chats, "SEGMENT_BYTES", 100)
+    parts = list(chats._assemble_all(iter(table.to_batches(max_chunksize=7))))
+    numbers = [(r["conv_id"], r["segment"]) for part in parts for r in part.to_pylist()]
+    assert numbers == sorted(set(numbers)) and max(n for c, n in numbers if c == 2) > 2 and [n for c, n in numbers if c != 2] == [0] * 3
+    assert [r for part in chats._digests(iter(parts)) for r in part.to_pylist()] == [whole[c].asDict() for c in range(4)]
+
+    alone = spark.createDataFrame([(None, 1, "user", "x")] * 3, "conv_id long, turn long, role string, text string")
+    assert [r.n_turns for r in chats.chat_digests(chats.format_chats(alone)).collect()] == [1] * 3
