@@ -4,7 +4,8 @@ Five-word shingles of a document are covered by overlapping windows.  Each windo
 MinHash signature is cut into bands, and a band shared with a window of a notice makes
 that notice a candidate.  The number of bands follows from the least similarity to be
 found and the chance wanted for it.  A candidate counts only if the text around the
-window really contains enough of the notice's shingles.
+window really contains enough of the notice's shingles.  Licenses quote each other's
+wording, so of different licenses found at one place only the best match stays.
 
 The notices are a fixed, small table, sent to every task; documents are read once, in
 place, and never meet each other.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import ceil, log
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,38 @@ LEAST_SIMILARITY = 0.7  # of a document window and the notice window it overlaps
 CHANCE = 0.999  # that such a pair shares a band
 BANDS = ceil(log(1 - CHANCE) / log(1 - LEAST_SIMILARITY**BAND_ROWS))
 
-# Customary wording by which texts declare their license, by SPDX identifier.
+# How texts name a license after "licensed under the" and the like, by SPDX identifier.
+_NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License v3", "GNU Affero General Public License, version 3", "AGPL v3 license"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 license", "Apache-2.0 license"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "GPL-2.0": ["GNU General Public License v2", "GNU General Public License, version 2", "GPL v2 license"],
+    "GPL-3.0": ["GNU General Public License v3", "GNU General Public License, version 3", "GPL v3 license"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3", "GNU Lesser General Public License, version 3"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+}
+_VERBS = ["licensed under the", "released under the", "distributed under the", "available under the", "under the terms of the"]
+_GNU = "is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version."
+
+# Whole licenses and customary wording by which texts declare their license.
 NOTICES = [
+    *((path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))),
+    *((license, f"{verb} {name}") for license, names in _NAMES.items() for name in names for verb in _VERBS),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("AGPL-3.0", _GNU.format(":", "Affero General Public License", ",", "3")),
+    ("GPL-2.0", _GNU.format(";", "General Public License", ";", "2")),
+    ("LGPL-2.1", _GNU.format(";", "Lesser General Public License", ";", "2.1")),
+    ("LGPL-3.0", _GNU.format(":", "Lesser General Public License", ",", "3")),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
@@ -99,20 +131,21 @@ class NoticeTable:
         self.windows = {}
         for window, parts in tables.items():
             pairs = np.unique(np.stack([np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]).astype(np.uint64)]), axis=1)
-            quick = np.zeros(1 << 20, bool)
-            quick[(pairs[0] >> np.uint64(44)).astype(np.int64)] = True
-            self.windows[window] = quick, pairs[0], pairs[1].astype(np.int64)
+            bits = len(pairs[0]).bit_length() + 4
+            quick, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+            quick[(pairs[0] >> shift).astype(np.int64)] = True
+            self.windows[window] = quick, shift, pairs[0], pairs[1].astype(np.int64)
 
     def candidates(self, shingles: np.ndarray) -> set[tuple[int, int]]:
         """(notice, shingle) pairs where a window of the text shares a band with the notice."""
         found = set()
-        for window, (quick, keys, notices) in self.windows.items():
+        for window, (quick, shift, keys, notices) in self.windows.items():
             if len(shingles) < window:
                 continue
             stride = max(1, window // 4)
             for band in _bands(shingles, window):
                 band = band[::stride]
-                at = np.flatnonzero(quick[(band >> np.uint64(44)).astype(np.int64)])
+                at = np.flatnonzero(quick[(band >> shift).astype(np.int64)])
                 first, last = np.searchsorted(keys, band[at]), np.searchsorted(keys, band[at], "right")
                 for place, i, j in zip((at * stride).tolist(), first.tolist(), last.tolist()):
                     found.update((int(n), place) for n in notices[i:j])
@@ -122,7 +155,7 @@ class NoticeTable:
         """Verified notices of each text, by first word."""
         shingles, words = _shingles(data, offsets)
         ends = np.cumsum(words)
-        found: list[list[dict]] = [[] for _ in words]
+        found: list[list[tuple]] = [[] for _ in words]
         done: dict[tuple[int, int], int] = {}
         for notice, place in sorted(self.candidates(shingles)):
             text = int(np.searchsorted(ends, place, "right"))
@@ -132,10 +165,31 @@ class NoticeTable:
             hit = np.isin(near, wanted)
             share = len(np.unique(near[hit])) / len(wanted)
             if share >= CONTAINMENT:
-                start = begin + int(np.argmax(hit))
-                done[notice, text] = begin + int(np.flatnonzero(hit)[-1]) + 1
-                found[text].append({"license": self.names[notice], "first_word": start - first, "containment": share})
-        return [sorted(f, key=lambda m: (m["first_word"], m["license"])) for f in found]
+                upto = np.append(0, np.cumsum(hit))
+                fullest = int(np.argmax(upto[np.minimum(np.arange(len(near)) + len(wanted), len(near))] - upto[:-1]))
+                start = begin + fullest + int(np.argmax(hit[fullest:]))
+                done[notice, text] = start + len(wanted)
+                found[text].append((share, len(wanted), start - first, self.names[notice]))
+        return [_best_matches(f) for f in found]
+
+
+def _best_matches(found: list[tuple[float, int, int, str]]) -> list[dict]:
+    """One match for each place, from (containment, shingles, first word, license).
+
+    Of different licenses the one with the highest containment stays, then the longer
+    notice; of one license's notices the longest.
+    """
+    kept: list[tuple] = []
+    for match in sorted(found, reverse=True):
+        if all(match[3] == other[3] for other in kept if _overlap(match, other)):
+            kept.append(match)
+    kept = [m for m in kept if not any(_overlap(m, other) and (other[1], other[0]) > (m[1], m[0]) for other in kept)]
+    places = sorted({(start, license): share for share, _, start, license in reversed(kept)}.items())
+    return [{"license": license, "first_word": start, "containment": share} for (start, license), share in places]
+
+
+def _overlap(a: tuple, b: tuple) -> bool:
+    return a[2] < b[2] + b[1] and b[2] < a[2] + a[1]
 
 
 def find_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
