@@ -147,7 +147,8 @@ class NoticeTable:
                 band = band[::stride]
                 at = np.flatnonzero(quick[(band >> shift).astype(np.int64)])
                 first, last = np.searchsorted(keys, band[at]), np.searchsorted(keys, band[at], "right")
-                for place, i, j in zip((at * stride).tolist(), first.tolist(), last.tolist()):
+                known = first < last
+                for place, i, j in zip((at[known] * stride).tolist(), first[known].tolist(), last[known].tolist()):
                     found.update((int(n), place) for n in notices[i:j])
         return found
 
