@@ -10,12 +10,13 @@ intersection with a tolerance of a few words gives proximity matches.
 
 Segments are searched where they lie, so neither frequent words nor passages that many
 documents share gather in one task.  Test passages are sent to the tasks in blocks of at
-most ``BLOCK_WINDOWS`` windows.
+about ``BLOCK_WINDOWS`` windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.spans import LOWER, SpanHasher, byte_set, slices, word_spans
+from kestrel.llm.spans import LOWER, SpanHasher, byte_set, ragged, slices, word_spans
 from kestrel.sources.tables import table_path
 from kestrel.workspace import fresh_path, output_path, write_table
 
@@ -68,14 +69,16 @@ def build_index(documents: DataFrame) -> DataFrame:
 class WindowBlock:
     """Windows of test passages: their words as numbers into one sorted list of word keys."""
 
-    def __init__(self, windows: list[np.ndarray], items: list[int | None]):
-        self.items, self.sizes = items, np.array([len(w) for w in windows])
-        self.terms, flat = np.unique(np.concatenate(windows), return_inverse=True)
-        self.words = np.full((len(windows), WINDOW_WORDS), -1)
+    def __init__(self, windows: pa.Table):
+        words = windows["words"].combine_chunks()
+        self.items, self.sizes = windows["item_id"].to_pylist(), words.value_lengths().to_numpy()
+        self.terms, flat = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        self.words = np.full((len(words), WINDOW_WORDS), -1)
         self.words[np.arange(WINDOW_WORDS) < self.sizes[:, None]] = flat
 
-    def search(self, terms: np.ndarray, first: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per window found in a segment: its number, exact and near start positions."""
+    def search(self, terms: np.ndarray, first: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Per window found in a segment: its number, the place in it of its rarest word, and
+        the exact and near start positions, counted back from where that word stands."""
         if not len(terms):
             return
         slot = np.minimum(np.searchsorted(terms, self.terms), len(terms) - 1)
@@ -90,7 +93,7 @@ class WindowBlock:
                 lists.append(positions[first[at] : first[at] + per_word[w, place]].astype(np.int64) - place)
             near = _intersect(lists, TOLERANCE)
             if len(near):
-                yield w, _intersect([near, *lists], 0), near
+                yield w, rarest_first[w, 0], _intersect([near, *lists], 0), near
 
 
 def _intersect(lists: list[np.ndarray], tolerance: int) -> np.ndarray:
@@ -113,15 +116,15 @@ def _search_segments(block):
                     np.frombuffer(batch.column(name)[k].as_buffer(), kind)
                     for name, kind in (("terms", np.uint64), ("first", np.uint32), ("positions", np.uint32))
                 )
-                begin = np.cumsum(words + _GAP) - words - _GAP
-                found = []
-                for w, exact, near in block.value.search(terms, first, positions):
+                begin, found = np.cumsum(words + _GAP) - words - _GAP, []
+                for w, rarest, exact, near in block.value.search(terms, first, positions):
                     for starts, is_exact in ((exact, True), (near, False)):
-                        document = np.searchsorted(begin, starts, "right") - 1
-                        found += [
-                            (segment, d, s, s + int(block.value.sizes[w]), block.value.items[w], is_exact)
-                            for d, s in zip(document.tolist(), (starts - begin[document]).tolist())
-                        ]
+                        # A displaced window may reach over the document's first or last word.
+                        document = np.searchsorted(begin, starts + rarest, "right") - 1
+                        start = starts - begin[document]
+                        end = np.minimum(start + block.value.sizes[w], words[document])
+                        places = zip(document.tolist(), np.maximum(start, 0).tolist(), end.tolist())
+                        found += [(segment, *place, block.value.items[w], is_exact) for place in places]
                 yield _joined_spans(found)
 
     return search
@@ -141,13 +144,20 @@ def _joined_spans(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["segment", "place", "start", "end", "item_id", "exact"])
 
 
-def _passage_windows(passages: DataFrame) -> Iterator[tuple[int | None, np.ndarray]]:
-    for item, text in passages.select("item_id", "text").where("text is not null").toLocalIterator():
-        low = LOWER[np.frombuffer(text.encode(), np.uint8)]
-        starts, ends, _ = word_spans(low, np.array([0, len(low)]), WORD_BYTES)
-        keys = SpanHasher(low).keys(starts, ends)
-        for k in range(max(1, len(keys) - WINDOW_WORDS + 1) if len(keys) else 0):
-            yield item, keys[k : k + WINDOW_WORDS]
+def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word keys of every window of every passage."""
+    for batch in batches:
+        for row, data, offsets in slices(batch.column("text")):
+            low = LOWER[data]
+            starts, ends, words = word_spans(low, offsets, WORD_BYTES)
+            keys = SpanHasher(low).keys(starts, ends)
+            windows = np.where(words > 0, np.maximum(words - WINDOW_WORDS + 1, 1), 0)
+            passage = np.repeat(np.arange(len(words)), windows)
+            begin = ragged(np.cumsum(words) - words, windows)
+            sizes = np.minimum(words, WINDOW_WORDS)[passage]
+            borders = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(borders), pa.array(keys[ragged(begin, sizes)].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(row + passage)), lists], ["item_id", "words"])
 
 
 def find_passages(index: DataFrame, passages: DataFrame) -> DataFrame:
@@ -161,21 +171,15 @@ def find_passages(index: DataFrame, passages: DataFrame) -> DataFrame:
     spark = index.sparkSession
     path, schema = fresh_path(spark, "passages"), "segment long, place long, start long, end long, item_id long, exact boolean"
     spark.createDataFrame([], schema).write.parquet(path)
-    windows, items = [], []
-
-    def look_up() -> None:
-        block = spark.sparkContext.broadcast(WindowBlock(windows, items))
-        index.select("segment", "words", "terms", "first", "positions").mapInArrow(_search_segments(block), schema).write.mode("append").parquet(path)
-        block.unpersist()
-
-    for item, window in _passage_windows(passages):
-        windows.append(window)
-        items.append(item)
-        if len(windows) == BLOCK_WINDOWS:
-            look_up()
-            windows, items = [], []
-    if windows:
-        look_up()
+    windows = passages.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(_cut_windows, "item_id long, words array<long>")
+    windows = write_table(windows, output_path(spark, "passage-windows"))
+    blocks = ceil(windows.count() / BLOCK_WINDOWS)
+    for number in range(blocks):
+        block = windows.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toArrow()
+        if block.num_rows:
+            sent = spark.sparkContext.broadcast(WindowBlock(block))
+            index.select("segment", "words", "terms", "first", "positions").mapInArrow(_search_segments(sent), schema).write.mode("append").parquet(path)
+            sent.unpersist()
     return spark.read.schema(schema).parquet(path)
 
 

@@ -10,8 +10,8 @@ much each word's second-best split costs more.  The ``n`` best splits of a text
 from the best one only in the ``n - 1`` words where that difference is smallest, so the
 search runs on those words alone and the result is still exact.
 
-A piece costs the logarithm of its rank in the model's vocabulary, which serves models
-that store merge ranks as well as those that store log-likelihoods.  Bytes that no piece
+A piece costs its negative log-likelihood, as stored in a unigram model.  Models that store
+merge ranks have none; there a piece costs the logarithm of its rank.  Bytes that no piece
 covers are written as byte pieces, so decoding returns every text exactly.
 """
 
@@ -21,7 +21,6 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +73,10 @@ class Lattice:
         size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         costs, pieces, byte_ids = [-1] * size, [b""] * size, [0] * 256
-        for rank, i in enumerate(sorted(plain, key=lambda i: (-model.get_score(i), i))):
-            pieces[i], costs[i] = model.id_to_piece(i).replace("▁", " ").encode(), round(1000 * np.log(rank + 2))
+        scores = {i: model.get_score(i) for i in plain}
+        ranks = all(score <= 0 and score == round(score) for score in scores.values())
+        for rank, i in enumerate(sorted(plain, key=lambda i: (-scores[i], i))):
+            pieces[i], costs[i] = model.id_to_piece(i).replace("▁", " ").encode(), round(1000 * (np.log(rank + 2) if ranks else -scores[i]))
         for i in filter(model.is_byte, range(size)):
             value = int(model.id_to_piece(i)[3:-1], 16)
             pieces[i], byte_ids[value] = bytes([value]), i
@@ -174,7 +175,7 @@ def _sweep(source: np.ndarray, target: np.ndarray, step: np.ndarray, costs: np.n
         least = np.minimum.reduceat(cost, heads)
         hit = np.flatnonzero(cost == np.repeat(least, np.diff(np.append(heads, len(edges)))))
         reach[target[edges[heads]]] = least
-        entry[target[edges[hit[::-1]]]] = edges[hit[::-1]]
+        entry[target[edges[hit]]] = edges[hit]  # of equal ways the one that ends in the longest piece
     return reach, entry
 
 
@@ -185,12 +186,16 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _alternatives(lattice: Lattice, words: list[tuple[int, bytes, int]], n: int) -> list[dict]:
+def _alternatives(lattice: Lattice, words: list[tuple[int, bytes, list[int]]], n: int) -> list[dict]:
     """Splits 2..n of a text; ``words`` has (first id, bytes, ids) where they can differ."""
-    lists = [lattice.nearest(word, n) for _, word, _ in words]
-    ways = sorted((sum(w[k][0] - w[0][0] for w, k in zip(lists, way)), way) for way in product(*(range(len(w)) for w in lists)))
+    lists, ways = [], [(0, ())]
+    for _, word, ids in words:
+        near = lattice.nearest(word, n)
+        w = [(near[0][0], ids), *(split for split in near if split[1] != ids)][:n]
+        lists.append(w)
+        ways = sorted((extra + cost - w[0][0], (*way, k)) for extra, way in ways for k, (cost, _) in enumerate(w))[:n]
     return [
-        {"cost": extra, "changes": [{"at": at, "size": size, "ids": w[k][1]} for (at, _, size), w, k in zip(words, lists, way) if k]}
+        {"cost": extra, "changes": [{"at": at, "size": len(ids), "ids": w[k][1]} for (at, _, ids), w, k in zip(words, lists, way) if k]}
         for extra, way in ways[1:n]
     ]
 
@@ -203,8 +208,12 @@ def _split_texts(lattice: Lattice, data: np.ndarray, offsets: np.ndarray, best:
     before, unit, others = np.cumsum(counts) - counts, 0, []
     for n in per_text.tolist():
         near = gaps[unit : unit + n]
-        near = np.sort(np.argsort(near, kind="stable")[: best - 1] if n < 64 else np.argpartition(near, best - 2)[: best - 1]) + unit
-        words = [(int(before[k] - before[unit]), data[starts[k] : ends[k]].tobytes(), int(counts[k])) for k in near if gaps[k] < _NONE // 2]
+        if n >= best:  # the smallest gaps; of equal ones the first in the text
+            low = np.flatnonzero(near <= np.partition(near, best - 2)[best - 2])
+            near = np.sort(low[np.argsort(near[low], kind="stable")[: best - 1]]) + unit
+        else:
+            near = np.arange(n) + unit
+        words = [(int(before[k] - before[unit]), data[starts[k] : ends[k]].tobytes(), ids[before[k] : before[k] + counts[k]].tolist()) for k in near if gaps[k] < _NONE // 2]
         others.append(_alternatives(lattice, words, best))
         unit += n
     borders = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(per_text))]

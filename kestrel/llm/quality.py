@@ -38,14 +38,13 @@ _BASE_RULES = 2  # the first rules alone make up ``base_failed``
 def _repeated_windows(hashes: Column) -> Column:
     """Places of the windows whose hash occurs more than once, in order."""
     placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    start = F.struct(F.lit(None).cast("long").alias("h"), F.lit(0).alias("i"), F.array().cast("array<int>").alias("found"))
 
-    def add(done: Column, window: Column) -> Column:
-        again = done["h"].eqNullSafe(window["h"])
-        found = F.when(again, F.concat(done["found"], F.array(done["i"], window["i"]))).otherwise(done["found"])
-        return F.struct(window["h"].alias("h"), window["i"].alias("i"), found.alias("found"))
+    def repeated(every: Column) -> Column:
+        same = lambda window, k: F.get(every, k)["h"] == window["h"]
+        again = lambda window, k: F.when(same(window, k - 1) | same(window, k + 1), window["i"])
+        return F.array_sort(F.array_compact(F.transform(every, again)))
 
-    return F.array_sort(F.aggregate(placed, start, add, lambda done: done["found"]))
+    return F.transform(F.array(placed), repeated)[0]  # a lambda's argument is computed once
 
 
 def _covered_words(places: Column) -> Column:

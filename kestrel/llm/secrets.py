@@ -4,7 +4,8 @@ Three kinds of strings look like credentials by themselves: values assigned to a
 (``assign``), cloud access ids (``access``) and long hexadecimal runs (``hex``).  Any other
 long mix of letters and digits might be one or not.  The corpus decides: every candidate
 value is hashed and counted by distinct repositories and distinct owners.  A value that
-many owners carry is a copied example; one that a single owner or two carry looks live.
+many owners carry, or that one has in very many repositories, is a copied example; one that
+a single owner or two have in some repositories looks live.
 Live-looking mixes are reported as ``token`` spans beside the three fixed kinds.
 
 Everything is built from DataFrame expressions.  Candidate tables hold hashes, never the
@@ -14,6 +15,8 @@ of all documents repeat reaches the last aggregation as one row per owner and ta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from kestrel.sources.tables import table_path
 from kestrel.workspace import output_path, write_table
 
 EXAMPLE_OWNERS = 3  # a value that so many owners carry is an example
+EXAMPLE_REPOSITORIES = 50  # and so is one found in so many repositories
 
 # kind, quick test, full pattern, group that holds the value, fewest characters of it
 KINDS = [
@@ -35,20 +39,45 @@ KINDS = [
     ("token", "[A-Za-z0-9+/_-]{20}", "[A-Za-z0-9+/_-]+", 0, 20),
 ]
 _FIXED = 3  # the first three kinds need no proof from the corpus
+_BLOCK = 256
 _SPAN = "array<struct<start:int,kind:int,end:int,value_start:int,value_hash:bigint>>"
 _PLACE = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _gather(parts: Column, kind: str, add: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Join the arrays (of type ``kind``) that a walk over ``parts`` yields.
+
+    ``add`` gets the place reached so far and a part, and returns the next place and an
+    array.  As an array is copied whenever something is added to it, results are kept in
+    blocks of ``_BLOCK`` parts.
+    """
+
+    def step(done: Column, part: Column) -> Column:
+        upto, found = add(done["upto"], part)
+        return F.struct(upto.alias("upto"), F.concat(done["found"], found).alias("found"))
+
+    def walk(every: Column) -> Column:
+        def block(done: Column, number: Column) -> Column:
+            begin = F.struct(done["upto"].alias("upto"), F.array().cast(kind).alias("found"))
+            joined = lambda inner: F.struct(inner["upto"].alias("upto"), F.concat(done["found"], F.array(inner["found"])).alias("found"))
+            return F.aggregate(F.slice(every, number * _BLOCK + 1, _BLOCK), begin, step, joined)
+
+        begin = F.struct(F.lit(0).alias("upto"), F.array().cast(f"array<{kind}>").alias("found"))
+        blocks = F.sequence(F.lit(0), F.floor(F.size(every) / _BLOCK).cast("int"))
+        return F.aggregate(blocks, begin, block, lambda done: F.flatten(done["found"]))
+
+    return F.transform(F.array(parts), walk)[0]  # a lambda's argument is computed once
+
+
 def _spans(text: Column, kind: int) -> Column:
     """Spans of one kind in code points.  The text between matches gives their places."""
     _, quick, pattern, group, fewest = KINDS[kind]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), values.alias("value"))
-    nothing = F.array().cast(_SPAN)
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["upto"] + F.length(part["gap"])
+    def add(upto: Column, part: Column) -> tuple[Column, Column]:
+        start = upto + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
         size = F.length(part["value"])
         fits = size >= fewest
@@ -58,21 +87,25 @@ def _spans(text: Column, kind: int) -> Column:
             start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
             (end - size).alias("value_start"), F.xxhash64(part["value"]).alias("value_hash"),
         )
-        found = F.when(fits, F.concat(done["found"], F.array(span).cast(_SPAN))).otherwise(done["found"])
-        return F.struct(end.alias("upto"), found.alias("found"))
+        return end, F.when(fits, F.array(span).cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
-    begin = F.struct(F.lit(0).alias("upto"), nothing.alias("found"))
-    return F.when(text.rlike(quick), F.aggregate(parts, begin, add, lambda done: done["found"])).otherwise(nothing)
+    return F.when(text.rlike(quick), _gather(parts, _SPAN, add)).otherwise(F.array().cast(_SPAN))
 
 
 def candidate_spans(text: Column) -> Column:
-    """All spans of a text, by start and then kind; a ``token`` inside another kind is left out."""
-    fixed = F.concat(*(_spans(text, kind) for kind in range(_FIXED)))
-    apart = F.filter(
-        _spans(text, _FIXED),
-        lambda t: ~F.exists(fixed, lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])),
-    )
-    return F.array_sort(F.concat(fixed, apart))
+    """All spans of a text, by start and then kind; a ``token`` that meets another kind is left out."""
+    every = F.array_sort(F.concat(*(_spans(text, kind) for kind in range(len(KINDS)))))
+    follow = lambda spans: F.transform(spans, lambda span, k: F.struct(span.alias("span"), F.get(spans, k + 1)["start"].alias("next")))
+
+    def add(upto: Column, part: Column) -> tuple[Column, Column]:
+        # ``upto`` is where the other kinds end so far; tokens don't overlap, so only another
+        # kind can begin before a token's end.
+        span, fixed = part["span"], part["span"]["kind"] < _FIXED
+        alone = (upto <= span["start"]) & (F.coalesce(part["next"], span["end"]) >= span["end"])
+        kept = F.when(fixed | alone, F.array(span).cast(_SPAN)).otherwise(F.array().cast(_SPAN))
+        return F.when(fixed, F.greatest(upto, span["end"])).otherwise(upto), kept
+
+    return _gather(F.transform(F.array(every), follow)[0], _SPAN, add)
 
 
 def scan(documents: DataFrame, owner: str, repository: str) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +130,7 @@ def scan(documents: DataFrame, owner: str, repository: str) -> tuple[DataFrame,
         .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
     candidates = candidates.drop("owner", "repository").join(carried, "value_hash")
-    return rows, candidates.withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
+    return rows, candidates.withColumn("live", (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES))
 
 
 def _listed(spans: Column) -> Column:
@@ -135,13 +168,15 @@ def mask_live_secrets(documents: DataFrame, owner: str = "source", repository: s
 
     text = F.col("document.text")
 
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["upto"] + 1, F.greatest(span["value_start"] - done["upto"], F.lit(0)))
-        mark = F.when(span["value_start"] >= done["upto"], "<secret>").otherwise("")
-        return F.struct(F.greatest(span["end"], done["upto"]).alias("upto"), F.concat(done["text"], kept, mark).alias("text"))
+    size = F.length(text)
+
+    def cut(upto: Column, span: Column) -> tuple[Column, Column]:
+        kept = F.substring(text, upto + 1, F.greatest(span["value_start"] - upto, F.lit(0)))
+        mark = F.when((span["value_start"] >= upto) & (span["value_start"] < size), "<secret>").otherwise("")
+        return F.greatest(span["end"], upto), F.array(kept, mark)
 
-    begin = F.struct(F.lit(0).alias("upto"), F.lit("").alias("text"))
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["upto"] + 1, F.length(text)))
-    masked = F.when(F.col("live").isNotNull(), F.aggregate("live", begin, cut, rest)).otherwise(text)
+    end = F.struct(size.alias("value_start"), size.alias("end"))
+    pieces = _gather(F.concat("live", F.array(end)), "array<string>", cut)
+    masked = F.when(F.col("live").isNotNull(), F.array_join(pieces, "")).otherwise(text)
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_hash")).join(live, "text_hash", "left")
     return rows.select(F.col("document").withField("text", masked).alias("document")).select("document.*")

@@ -185,10 +185,11 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     Rows without a ``doc_id`` stay.  Of exactly repeated rows one stays; rows that share
     an id but not the text are judged together and all stay or all go.
     """
-    copies = near_duplicate_groups(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("row")).distinct()
+    copies = near_duplicate_groups(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("row"), F.lit(True).alias("named")).distinct()
     copies = write_table(copies, output_path(documents.sparkSession, "near-copies"))
-    row = F.coalesce("doc_id", -1 - F.monotonically_increasing_id())
-    rows = documents.select(F.struct("*").alias("document"), row.alias("row"), F.xxhash64("text").alias("text_hash"))
-    rows = rows.join(copies, "row", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("row", "text_hash").orderBy("row"))
+    # Rows without an id get one each, which ``named`` keeps apart from real ids.
+    row = F.coalesce("doc_id", F.monotonically_increasing_id())
+    rows = documents.select(F.struct("*").alias("document"), row.alias("row"), F.col("doc_id").isNotNull().alias("named"), F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(copies, ["row", "named"], "left_anti")
+    turn = F.row_number().over(Window.partitionBy("row", "named", "text_hash").orderBy("row"))
     return rows.withColumn("turn", turn).where("turn = 1").select("document.*")

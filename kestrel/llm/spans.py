@@ -14,10 +14,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+_RUN = 1 << 16
+
+
+def _powers(base: int) -> np.ndarray:
+    """The first ``_RUN`` powers of a number modulo 2**64."""
+    with np.errstate(over="ignore"):
+        return np.multiply.accumulate(np.append(np.uint64(1), np.full(_RUN - 1, base, np.uint64)))
+
+
+_UP, _DOWN = _powers(int(_BASE)), _powers(pow(int(_BASE), -1, 1 << 64))
+_UP_RUN, _DOWN_RUN = (pow(int(table[1]), _RUN, 1 << 64) for table in (_UP, _DOWN))
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -69,17 +78,6 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> tup
     return first, np.flatnonzero(ends) + 1, np.diff(np.searchsorted(first, offsets))
 
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) <= length:
-        size = (length >> 20) + 1 << 20
-        with np.errstate(over="ignore"):
-            up = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, _BASE)]))
-            down = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, _INVERSE)]))
-        _powers = (up, down)
-    return _powers
-
-
 def mix(keys: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit keys (a bijection, so distinct keys stay distinct)."""
     with np.errstate(over="ignore"):
@@ -92,13 +90,20 @@ class SpanHasher:
     """64-bit keys of arbitrary byte ranges of one buffer, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _power_tables(len(data))
-        with np.errstate(over="ignore"):
-            self._sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        up = 1
+        for start in range(0, len(data), _RUN):
+            part = data[start : start + _RUN]
+            with np.errstate(over="ignore"):
+                sums = np.cumsum((part + np.uint64(1)) * _UP[: len(part)]) * np.uint64(up)
+                self._sums[start + 1 : start + 1 + len(part)] = sums + self._sums[start]
+            up = up * _UP_RUN % (1 << 64)
+        runs = len(data) // _RUN + 1
+        self._far = np.array([pow(_DOWN_RUN, k, 1 << 64) for k in range(runs)], np.uint64)
 
     def keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
-            return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+            return mix((self._sums[ends] - self._sums[starts]) * _DOWN[starts % _RUN] * self._far[starts // _RUN])
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

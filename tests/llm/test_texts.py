@@ -8,9 +8,12 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import chats, components, decontamination, pieces, simhash, token_files
+from kestrel.workspace import output_path
 from odd_rows import ODD, docs
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
@@ -57,6 +60,22 @@ def test_one_of_each_group_stays(docs):
     assert simhash.keep_one_per_group(docs([])).count() == 0
 
 
+def test_rows_without_id_are_no_copies_of_negative_ids(docs):
+    kept = simhash.keep_one_per_group(docs([(-2, "one and the same"), (-1, "one and the same"), (None, "no id"), (None, "no id"), (0, "else")]))
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, -2), (False, 0), (True, 0), (True, 0)]
+
+
+def test_fingerprints_equal_the_vote_of_all_shingles(docs):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["Aa", "b", "É", "c,"], k=rng.randrange(12))) for _ in range(60)]
+    found = docs(enumerate(texts)).select("doc_id", simhash.fingerprints(F.col("text")).alias("print")).collect()
+    for r in found:
+        words = "".join(c.lower() if c.isascii() else c for c in texts[r.doc_id]).split()
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        votes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        assert r.print % 2**64 == sum(1 << b for b in range(64) if 2 * sum(v >> b & 1 for v in votes) > len(votes))
+
+
 def test_contaminated_words_equal_brute_force(spark, docs):
     rng = random.Random(6)
     words = ["the", "of", "kat", "mol", "ü1"]
@@ -88,6 +107,24 @@ def test_displaced_passage_is_a_proximity_match(spark, docs):
     assert row["items"] == [] and row.near_items == [1] and row.n_hit == 0
 
 
+def test_displaced_first_word_belongs_to_its_document(spark, docs):
+    benchmark = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id long, text string")
+    rows = docs([(1, "nothing to see here at all"), (2, "beta alpha gamma delta"), (3, "gamma alpha delta alpha delta gamma")]).coalesce(1)
+    found = {r.doc_id: r.near_items for r in decontamination.contamination(rows, benchmark).collect()}
+    assert found == {1: [], 2: [1], 3: []}
+    spans = decontamination.find_passages(decontamination.build_index(rows), benchmark).collect()
+    assert all(0 <= s.start < s.end <= 4 for s in spans)
+
+
+def test_blocks_of_windows_change_nothing(spark, docs, monkeypatch):
+    rng = random.Random(5)
+    passages = spark.createDataFrame([(k, " ".join(rng.choices("abcdef", k=20))) for k in range(20)], "item_id long, text string")
+    rows = docs([(100 + k, " ".join(rng.choices("abcdef", k=30)) + " " + r.text) for k, r in enumerate(passages.collect())])
+    whole = decontamination.contamination(rows, passages).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", 30)
+    assert decontamination.contamination(rows, passages).orderBy("doc_id").collect() == whole and all(r.n_hit >= 20 for r in whole)
+
+
 def _small_lattice() -> pieces.Lattice:
     known = [b"a", b"b", b"ab", b"ba", b"aba", b" a", b" "]
     return pieces.Lattice(known + [bytes([i]) for i in range(256)], [900, 800, 1500, 1500, 2600, 1000, 700] + [-1] * 256, list(range(7, 263)))
@@ -109,6 +146,78 @@ def test_best_splits_equal_all_splits():
         assert b"".join(lattice.pieces[i] for i in ids) == text and counts[0] == len(ids) and gap[0] == wanted[1] - wanted[0]
 
 
+@pytest.mark.parametrize("best", [2, 3, 9])
+def test_alternatives_of_whole_texts_equal_all_splits(best):
+    lattice, rng = _small_lattice(), random.Random(best)
+    for words in (1, 3, 5, 90):
+        text = " ".join(rng.choice(["ab", "aba", "b", "x", "abab"]) for _ in range(words)).encode()
+        data = np.frombuffer(text, np.uint8)
+        row = pieces._split_texts(lattice, data, np.array([0, len(data)]), best)[0].as_py()
+        splits = []
+        for other in row["others"]:
+            ids = row["ids"][:]
+            for change in reversed(other["changes"]):
+                ids[change["at"] : change["at"] + change["size"]] = change["ids"]
+            splits.append((other["cost"], tuple(ids)))
+        cost = {i: c for i, c in lattice.known.values()}
+        total = lambda ids: sum(cost.get(i, pieces.BYTE_COST) for i in ids)
+        assert all(b"".join(lattice.pieces[i] for i in ids) == text and total(ids) - total(row["ids"]) == extra for extra, ids in splits)
+        assert len({tuple(row["ids"]), *(ids for _, ids in splits)}) == len(splits) + 1
+        if words <= 3:
+            wanted = sorted(c for c, _ in lattice._search(text, best))
+            assert [total(row["ids"]) + extra for extra, _ in splits] == wanted[1:]
+
+
+def test_unigram_model_gives_the_best_split_of_its_library(tmp_path):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    model, kinds = sentencepiece_model_pb2.ModelProto(), sentencepiece_model_pb2.ModelProto.SentencePiece
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = sentencepiece_model_pb2.TrainerSpec.UNIGRAM, True
+    model.normalizer_spec.name = "identity"
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
+    model.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    rng = random.Random(11)
+    for word in ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "cab", "▁b", "aa", "bca"]:
+        model.pieces.add(piece=word, score=-rng.uniform(1, 6), type=kinds.NORMAL)
+    for value in range(256):
+        model.pieces.add(piece=f"<0x{value:02X}>", score=0, type=kinds.BYTE)
+    path = str(tmp_path / "unigram.model")
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    library, lattice = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Lattice.load(path)
+    for _ in range(200):
+        text = "".join(rng.choices("abc ", k=rng.randrange(1, 25)))
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids = pieces._split_texts(lattice, data, np.array([0, len(data)]), 2)[0]["ids"].as_py()
+        assert library.decode(ids) == text
+        # Splits may tie, as "a" + "aa" and "aa" + "a" do.
+        assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, library.encode(text))), abs=1e-4)
+
+
+@needs_tokenizers
+def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(400)]
+    prose = lambda size: " ".join(rng.choices(words, k=size))
+    # Insults, credentials and copies made up for the test.
+    texts = {k: prose(60) for k in range(300)}
+    toxic = [k for k in texts if k % 4 == 0]
+    for k in toxic:
+        texts[k] += " you zzgrobnik zzgrobnik"
+    passage = prose(30)
+    texts |= {400: texts[1], 401: texts[2] + " ", 402: f"{passage} {prose(20)}", 403: f"{prose(40)} token=Zq81LmPx02VbNn4Kd7", 404: None, 405: ""}
+    save = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    save([(k, t, "en", f"s{k % 3}", 7) for k, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long", "documents")
+    save([(k, int(k in toxic), 1) for k in range(300)], "doc_id long, toxic int, quality int", "labels")
+    save([(1, passage)], "item_id long, text string", "benchmark")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    clean = set(range(300)) - set(toxic)
+    assert {r.doc_id for r in rows} == clean | {403, 404} and all(r.restored for r in rows)
+    masked = spark.read.parquet(output_path(spark, "corpus", "secrets-*")).where("doc_id = 403").first()
+    assert masked.text.endswith("token=<secret>") and masked.n_chars == 7
+
+
 @needs_tokenizers
 def test_pieces_restore_every_text(spark, docs):
     rows = docs([*ODD, (7, "a▁b  c\n\n d\x00\r")])
