@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import DCT
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +49,8 @@ def nearest_center(features: Column, centers: Column) -> Column:
     """
     return F.array_min(F.transform(
         centers, lambda c: F.struct(squared_distance(features, c["center"]).alias("dist"), c["cluster"].alias("cluster"))))
+
+
+def cosine_transform(df: DataFrame, column: str, output: str, inverse: bool = False) -> DataFrame:
+    """Add the orthonormal cosine transform (DCT-II) of a vector column, or the inverse one."""
+    return DCT(inverse=inverse, inputCol=column, outputCol=output).transform(df)

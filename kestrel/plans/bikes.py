@@ -10,18 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import binarize, bucketize, interaction, polynomial_expand
-from kestrel.functions.vectors import dot, lit_array
+from kestrel.functions.vectors import cosine_transform, dot, lit_array, to_array, to_vector
 from kestrel.operators.categorical import category_dictionary, one_hot_blocks
 from kestrel.operators.dedup import distinct_by_key
+from kestrel.operators.demand import fit_demand, forecast_demand
 from kestrel.operators.regression import gradient_descent_least_squares
 from kestrel.sources.tables import read_table, table_path
-from kestrel.workspace import fingerprint, output_path, write_table
+from kestrel.workspace import fingerprint, fresh_path, output_path, write_table
 
 KEY = ["station_id", "instant"]
 CATEGORICAL = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit"]
 MEASURES = ["temp", "atemp", "hum", "windspeed"]
 TEMP_SPLITS = [float("-inf"), 0.25, 0.5, 0.75, float("inf")]
 
+FORECAST_FEATURES = ["season", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit", *MEASURES]
+SEED = 42
+HOURS = 24
+SLOW_COMPONENTS = 6  # cosine components that a smoothed daily curve keeps
+
+# DuckDB: both cosine transforms written out as sums.
+BIKE_SMOOTHED_PROFILE_SQL = """
+WITH m AS (
+  SELECT station_id, workingday, hr, avg(cnt) AS mean_cnt FROM (SELECT DISTINCT station_id, instant, workingday, hr, cnt FROM bike_hours) GROUP BY ALL
+), w AS (SELECT * FROM m QUALIFY count(*) OVER (PARTITION BY station_id, workingday) = 24),
+x AS (
+  SELECT station_id, workingday, k, CASE k WHEN 0 THEN 1 ELSE 2 END / 24.0 * sum(mean_cnt * cos(pi() * (hr + 0.5) * k / 24)) AS x
+  FROM w, range(6) t(k) GROUP BY station_id, workingday, k
+)
+SELECT w.station_id, w.workingday, w.hr, w.mean_cnt, sum(x * cos(pi() * (w.hr + 0.5) * k / 24)) AS smoothed
+FROM w JOIN x USING (station_id, workingday) GROUP BY ALL
+"""
+
 BIKE_CATEGORY_DICTIONARY_SQL = """
 WITH b AS (SELECT DISTINCT * FROM bike_hours),
 s AS (
@@ -177,3 +196,45 @@ def bike_event_days(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("n_hours"), F.sum("cnt").cast("long").alias("rentals"), F.sum("usual").alias("expected")
     )
     return days.withColumn("ratio", F.expr("rentals / nullif(expected, 0)"))
+
+
+def smoothed_profiles(hours: DataFrame, keep: int = SLOW_COMPONENTS) -> DataFrame:
+    """Mean rentals per hour of each station's working and other days, and their smooth curve.
+
+    The curve keeps the ``keep`` slowest cosine components.  Days of a kind that lack an
+    hour altogether are left out.
+    """
+    group = ["station_id", "workingday"]
+    means = distinct_by_key(hours, KEY).groupBy(*group, "hr").agg(F.avg("cnt").alias("mean_cnt"))
+    curves = means.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("hr", "mean_cnt"))).alias("curve")).where(F.size("curve") == HOURS)
+    fast = cosine_transform(curves.withColumn("means", to_vector("curve.mean_cnt")), "means", "waves")
+    slow = F.transform(to_array("waves"), lambda x, k: F.when(k < keep, x).otherwise(0.0))
+    smooth = cosine_transform(fast.withColumn("slow", to_vector(slow)), "slow", "smooth", inverse=True)
+    rows = smooth.select(*group, F.inline(F.arrays_zip("curve", to_array("smooth").alias("smoothed"))))
+    return rows.select(*group, "curve.hr", "curve.mean_cnt", "smoothed")
+
+
+def bike_smoothed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily rental curve of every station, with and without its fast swings."""
+    return smoothed_profiles(read_table(spark, base_dir, "bike_hours"))
+
+
+def second_year_forecast(spark: SparkSession, hours: DataFrame) -> DataFrame:
+    """Expected rentals of every hour of the second year, learned from the first year only.
+
+    The fitted model and each station's level are stored.  Returns ``station_id, instant,
+    dteday, hr, cnt`` as read and ``prediction``.
+    """
+    rows = distinct_by_key(hours, KEY)
+    model, levels = fit_demand(rows.where("yr = 0"), "station_id", "cnt", FORECAST_FEATURES, SEED)
+    model.write().save(fresh_path(spark, "models", "bike-demand"))
+    forecast = forecast_demand(model, levels, rows.where("yr = 1"), "station_id", FORECAST_FEATURES)
+    return forecast.select("station_id", "instant", "dteday", "hr", "cnt", "prediction")
+
+
+def bike_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly rentals forecast for the second year; writes its root-mean-square error."""
+    forecast = write_table(second_year_forecast(spark, read_table(spark, base_dir, "bike_hours")), output_path(spark, "bikes", "forecast"))
+    error = forecast.agg(F.count("*").alias("n"), F.sqrt(F.avg((F.col("cnt") - F.col("prediction")) ** 2)).alias("rmse"))
+    write_table(error, output_path(spark, "bikes", "forecast-error"))
+    return forecast

@@ -13,11 +13,16 @@ from kestrel.functions.text import remove_words, space_run_tokens, whitespace_to
 from kestrel.functions.vectors import to_array
 from kestrel.operators import text
 from kestrel.operators.partitioning import spread
+from kestrel.operators.selection import choose_best, cross_validate
 from kestrel.operators.similarity import JaccardLSH
+from kestrel.operators.splits import keyed_uniform
 from kestrel.sources.delimited import read_labeled_text, write_labeled_text
 from kestrel.sources.tables import read_table, table_path
 from kestrel.workspace import fingerprint, fresh_path, load_model, output_path, stored_table, write_table
 
+REG_PARAMS = (0.001, 0.01, 0.1, 0.3)
+FOLDS = 5
+FOLD_SEED = 42
 NUM_BUCKETS = 1000
 FIXED_VOCABULARY = ["the", "and", "you"]
 SEED = 42
@@ -317,3 +322,21 @@ def spam_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = fitted.coefficientMatrix.toArray()
     rows = [(c, word, float(weights[c, i])) for c in (0, 1) for i, word in enumerate(model.stages[0].vocabulary)]
     return spark.createDataFrame(rows, "class int, word string, weight double")
+
+
+def spam_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose the spam filter's regularisation by five-fold cross-validation, refit and store it.
+
+    Returns ``reg_param, n_scored, auc, chosen``; writes the area of every fold.
+    """
+    labelled = emails(spark, base_dir).where("label IN (0, 1)").withColumn("_label", F.col("label").cast("double"))
+    *features, classifier = spam_pipeline().getStages()
+    prepare = Pipeline(stages=features).fit(labelled)
+    rows = prepare.transform(labelled).select("_label", "_tf", F.floor(keyed_uniform(FOLD_SEED, ["msg_id"]) * FOLDS).cast("int").alias("fold"))
+    rows = write_table(rows, output_path(spark, "emails", "fold-features"))
+    areas = write_table(cross_validate(rows, classifier, "regParam", REG_PARAMS, "_label"), output_path(spark, "emails", "fold-areas"))
+    best = choose_best(areas)
+    chosen = best.where("chosen").first()["value"]
+    model = PipelineModel(stages=[*prepare.stages, classifier.copy({classifier.regParam: chosen}).fit(rows)])
+    model.write().save(fresh_path(spark, "models", "selected-spam-filter"))
+    return best.select(F.col("value").alias("reg_param"), "n_scored", "auc", "chosen")

@@ -7,15 +7,16 @@ from __future__ import annotations
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier,
 )
-from pyspark.ml.feature import DCT, ElementwiseProduct, Normalizer, VectorAssembler, VectorIndexer, VectorSlicer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorAssembler, VectorIndexer, VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import nearest_center, to_array, to_vector
+from kestrel.functions.vectors import cosine_transform, nearest_center, to_array, to_vector
 from kestrel.operators import metrics, supervised
+from kestrel.operators.close_pairs import count_close_pairs
 from kestrel.operators.clustering import kmeans_assign, top_members
 from kestrel.operators.ordering import global_row_number
 from kestrel.operators.partitioning import spread
@@ -164,8 +165,7 @@ def samples_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 def samples_dct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orthonormal DCT-II of each feature vector."""
     df = parsed_samples(spark, base_dir).withColumn("vec", to_vector("features"))
-    out = DCT(inverse=False, inputCol="vec", outputCol="_dct").transform(df)
-    return out.select("sample_id", to_array("_dct").alias("dct"))
+    return cosine_transform(df, "vec", "_dct").select("sample_id", to_array("_dct").alias("dct"))
 
 
 def _named_slots(df: DataFrame) -> DataFrame:
@@ -432,6 +432,7 @@ def samples_tree_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # eight projections, thirty bands.  A pair at the threshold shares one band with
 # probability about 0.996; pairs four times farther apart almost never do.
 EUCLIDEAN_THRESHOLD = 0.5
+RECALL_THRESHOLDS = (0.5, 1.5)
 
 
 def _euclidean_lsh(threshold: float) -> EuclideanLSH:
@@ -445,15 +446,40 @@ def sample_projection_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     return signed.select(F.col("id").alias("sample_id"), "signature", "bands")
 
 
-def sample_euclidean_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Class 1 / class 2 sample pairs closer than 0.5, found through shared LSH bands."""
-    df = spread(parsed_samples(spark, base_dir))
+def close_samples(df: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a class 1 and a class 2 sample closer than ``threshold``, found through shared LSH bands."""
     a = df.where(F.col("label") == 1.0)
     b = df.where(F.col("label") == 2.0)
-    pairs = _euclidean_lsh(EUCLIDEAN_THRESHOLD).join(a, b, "sample_id", "sample_id", "features", EUCLIDEAN_THRESHOLD)
+    pairs = _euclidean_lsh(threshold).join(a, b, "sample_id", "sample_id", "features", threshold)
     return pairs.select(F.col("id_a").alias("sample_id_a"), F.col("id_b").alias("sample_id_b"), "distance")
 
 
+def sample_euclidean_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class 1 / class 2 sample pairs closer than 0.5, found through shared LSH bands."""
+    return close_samples(spread(parsed_samples(spark, base_dir)), EUCLIDEAN_THRESHOLD)
+
+
+def true_pairs(spark: SparkSession, base_dir: str, threshold: float) -> DataFrame:
+    """``threshold, n_true``: the exact number of close class 1 / class 2 pairs, counted once and kept."""
+
+    def count() -> DataFrame:
+        df = parsed_samples(spark, base_dir)
+        n_true = count_close_pairs(df.where("label = 1"), df.where("label = 2"), threshold)
+        return spark.createDataFrame([(threshold, n_true)], "threshold double, n_true long")
+
+    return stored_table(spark, output_path(spark, "samples", f"true-pairs-{_tag(base_dir, threshold)}"), count)
+
+
+def sample_euclidean_join_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of all true close pairs that the approximate join finds, for two thresholds."""
+    df, parts = spread(parsed_samples(spark, base_dir)), []
+    for threshold in RECALL_THRESHOLDS:
+        n_true = F.lit(true_pairs(spark, base_dir, threshold).first()["n_true"])
+        parts.append(close_samples(df, threshold).agg(
+            F.lit(threshold).alias("threshold"), n_true.alias("n_true"), F.count("*").alias("n_found"), (F.count("*") / F.nullif(n_true, F.lit(0))).alias("recall")))
+    return parts[0].unionByName(parts[1])
+
+
 def sample_euclidean_self_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unordered sample pairs closer than 0.5, each once with the smaller id first."""
     df = spread(parsed_samples(spark, base_dir))

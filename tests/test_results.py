@@ -24,10 +24,10 @@ def test_similar_emails_are_found(spark):
     sets = _word_sets(spark)
     close = {(a, b) for a, b in itertools.combinations(sorted(sets), 2) if _jaccard(sets[a][1], sets[b][1]) < 0.6}
     got = {(r.msg_id_a, r.msg_id_b) for r in emails.near_duplicate_emails(spark, data_dir("sf0.01")).collect()}
-    assert got <= close and len(got) >= 0.9 * len(close) > 0
+    assert got <= close and len(got) >= 0.95 * len(close) > 0
     spam = {(a, b) for a in sets for b in sets if sets[a][0] is None and sets[b][0] == 1 and _jaccard(sets[a][1], sets[b][1]) < 0.6}
     got = {(r.msg_id, r.spam_msg_id) for r in emails.spam_lookalikes(spark, data_dir("sf0.01")).collect()}
-    assert got <= spam and len(got) >= 0.9 * len(spam)
+    assert got <= spam and len(got) >= 0.95 * len(spam)
 
 
 def test_nearest_emails_are_exact(spark):
