@@ -78,8 +78,16 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[str], c
 
 
 def holdout_by_sequence(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], start: int = 1, stop: int = 10, col: str = "split"
+    df: DataFrame, group: Sequence[str], order: Sequence[str], start: int = 1, stop: int = 10, col: str = "split", max_test: int = 0
 ) -> DataFrame:
-    """Rows numbered ``start..stop`` within their group are 'test', the rest 'train'."""
+    """Rows numbered ``start..stop`` within their group are 'test', the rest 'train'.
+
+    With ``max_test`` only the first so many of them, by group and ``order``, are 'test'.
+    """
     seq = sequence_within(df, group, order, "seq")
-    return seq.withColumn(col, F.when(F.col("seq").between(start, stop), "test").otherwise("train"))
+    chosen = F.col("seq").between(start, stop)
+    if max_test <= 0:
+        return seq.withColumn(col, F.when(chosen, "test").otherwise("train"))
+    places = global_row_number(seq.where(chosen), [*group, *order], "_place")
+    label = F.when(F.col("_place") <= max_test, "test").otherwise("train")
+    return places.withColumn(col, label).drop("_place").unionByName(seq.where(~chosen).withColumn(col, F.lit("train")))

@@ -82,3 +82,14 @@ def test_row_number_with_one_dominant_leading_value(spark):
     got = {r.id: r.row_number for r in global_row_number(df, ["ts", "id"]).collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     assert got == {r[0]: k + 1 for k, r in enumerate(ordered)}
+
+
+def test_holdout_takes_no_more_than_the_wanted_test_rows(spark):
+    rows = [(user, 100 - k) for user in range(6) for k in range(2 + user)]
+    frame = spark.createDataFrame(rows, "user_id long, ts long")
+    numbered = [(u, t, sorted(x for v, x in rows if v == u).index(t) + 1) for u, t in sorted(rows)]
+    eligible = [(u, t) for u, t, seq in numbered if 2 <= seq <= 4]
+    for most in (0, 1, 7, 1000):
+        found = holdout_by_sequence(frame, ["user_id"], ["ts"], 2, 4, max_test=most).collect()
+        assert sorted((r.user_id, r.ts, r.seq) for r in found) == numbered
+        assert sorted((r.user_id, r.ts) for r in found if r.split == "test") == (eligible[:most] if most else eligible)
