@@ -157,22 +157,46 @@ class NoticeTable:
         shingles, words = _shingles(data, offsets)
         ends = np.cumsum(words)
         found: list[list[tuple]] = [[] for _ in words]
-        done: dict[tuple[int, int], int] = {}
-        for notice, place in sorted(self.candidates(shingles)):
-            text = int(np.searchsorted(ends, place, "right"))
-            wanted, first = self.shingles[notice], int(ends[text] - words[text])
-            begin = max(first, place - len(wanted), done.get((notice, text), 0))
-            near = shingles[begin : max(begin, min(int(ends[text]) - SHINGLE_WORDS + 1, place + 2 * len(wanted)))]
-            hit = np.isin(near, wanted)
-            share = len(np.unique(near[hit])) / len(wanted)
-            if share >= CONTAINMENT:
-                upto = np.append(0, np.cumsum(hit))
-                fullest = int(np.argmax(upto[np.minimum(np.arange(len(near)) + len(wanted), len(near))] - upto[:-1]))
-                start = begin + fullest + int(np.argmax(hit[fullest:]))
-                done[notice, text] = start + len(wanted)
-                found[text].append((share, len(wanted), start - first, self.names[notice]))
+        pairs = np.array(sorted(self.candidates(shingles)), np.int64).reshape(-1, 2)
+        texts = np.searchsorted(ends, pairs[:, 1], "right")
+        sizes = np.array([len(wanted) for wanted in self.shingles])[pairs[:, 0]]
+        # Candidates of one notice whose checked ranges may touch are checked in one pass.
+        apart = (np.diff(pairs[:, 0]) != 0) | (np.diff(texts) != 0) | (np.diff(pairs[:, 1]) > 4 * sizes[1:])
+        for part in np.split(np.arange(len(pairs)), np.flatnonzero(apart) + 1) if len(pairs) else ():
+            notice, text = int(pairs[part[0], 0]), int(texts[part[0]])
+            first = int(ends[text] - words[text])
+            for share, start in self._verified(notice, shingles, pairs[part, 1], first, int(ends[text]) - SHINGLE_WORDS + 1):
+                found[text].append((share, len(self.shingles[notice]), start - first, self.names[notice]))
         return [_best_matches(f) for f in found]
 
+    def _verified(self, notice: int, shingles: np.ndarray, places: np.ndarray, first: int, last: int) -> Iterator[tuple[float, int]]:
+        """Containment and first shingle of the notice near the given places of one text.
+
+        The text's shingles are ``first`` to ``last``.  The checked range moves on with the
+        places, so each shingle enters and leaves the count of contained ones once.
+        """
+        wanted = self.shingles[notice]
+        low = max(first, int(places[0]) - len(wanted))
+        near = shingles[low : min(last, int(places[-1]) + 2 * len(wanted))]
+        number = np.minimum(np.searchsorted(wanted, near), len(wanted) - 1)
+        hit = wanted[number] == near
+        upto = np.append(0, np.cumsum(hit))
+        number, times = number[hit], np.zeros(len(wanted), np.int64)
+        begin = end = done = 0
+        for place in (places - low).tolist():
+            start = min(len(near), max(begin, place - len(wanted), done))
+            stop = max(start, end, min(len(near), place + 2 * len(wanted)))
+            np.add.at(times, number[upto[end] : upto[stop]], 1)
+            np.subtract.at(times, number[upto[begin] : upto[start]], 1)
+            begin, end = start, stop
+            share = np.count_nonzero(times) / len(wanted)
+            if share >= CONTAINMENT:
+                at = np.arange(begin, end)
+                fullest = begin + int(np.argmax(upto[np.minimum(at + len(wanted), end)] - upto[at]))
+                start = fullest + int(np.argmax(hit[fullest:end]))
+                done = start + len(wanted)
+                yield share, low + start
+
 
 def _best_matches(found: list[tuple[float, int, int, str]]) -> list[dict]:
     """One match for each place, from (containment, shingles, first word, license).
