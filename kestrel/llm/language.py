@@ -5,7 +5,8 @@ language through hashed features: its two- to four-byte n-grams, those at its en
 affixes) kept apart from inner ones by the blank around the word, and the word itself as
 a lexicon entry.  Learned transitions say how likely the language is to change from one
 word to the next, and forward-backward turns both into the probability of each language
-at each word.  The text's language is the one with the highest mean probability.
+at each word.  Words of one likeliest language in a row form a run, so code-switched texts show
+where they change.  The text's language is the one with the highest mean probability.
 
 The field is fitted on a bounded sample of labelled texts.  Training chains are spliced
 from runs of different texts, which is how the transitions see changes of language.
@@ -24,6 +25,9 @@ from kestrel.sources.tables import table_path
 DOCUMENTS_PER_LANGUAGE = 300  # labelled texts of each language that the fit uses
 SLOTS = 1 << 18
 UNKNOWN = "und"
+_RUNS = "array<struct<lang:string,start:int,words:int,score:double>>"
+_FOUND = f"struct<lang:string,score:double,runs:{_RUNS}>"
+_SHARDS = 256  # of the choice of labelled texts
 _CHAIN, _RUN, _BATCH, _EPOCHS = 32, 16, 512, 3
 _LONGEST = 256  # words; a longer line is more than one chain
 
@@ -119,8 +123,8 @@ class LanguageField:
                 self.moves -= 0.3 * step / np.sqrt(move_squares)
         return self
 
-    def word_chances(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Language probabilities of every word, and the number of words per text."""
+    def word_chances(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Language probabilities of every word, the number of words per text, and each word's first byte."""
         low = LOWER[data]
         starts, ends, per_text = word_spans(low, offsets, LETTERS)
         text, begin, framed, word_of = distinct_words(low, starts, ends)
@@ -129,25 +133,41 @@ class LanguageField:
         parts = -(-np.diff(borders) // _LONGEST)
         chains = np.repeat(borders[:-1], parts) + _LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
         lengths = np.diff(np.append(chains, len(starts)))
-        return forward_backward(emission, np.exp(self.moves), chains, lengths)[0], per_text
-
-    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of each text's language and its mean probability; -1 without words."""
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        for row, data, offsets in slices(texts):
-            chance, per_text = self.word_chances(data, offsets)
-            text = np.repeat(np.arange(len(per_text)), per_text)
+        return forward_backward(emission, np.exp(self.moves), chains, lengths)[0], per_text, starts
+
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        """``lang, score, runs`` of each text; see ``predict_language``."""
+        names = pa.array([*self.languages, UNKNOWN])
+        best, score, counts = np.full(len(texts), len(self.languages)), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        runs = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
+        for row, data, offsets in slices(texts) if self.languages else ():
+            chance, per_text, starts = self.word_chances(data, offsets)
+            text, rows = np.repeat(np.arange(len(per_text)), per_text), slice(row, row + len(per_text))
             mean = np.stack([np.bincount(text, c, len(per_text)) for c in chance.T], axis=1) / np.maximum(per_text, 1)[:, None]
-            best[row : row + len(per_text)] = np.where(per_text > 0, mean.argmax(axis=1), -1)
-            score[row : row + len(per_text)] = mean.max(axis=1)
-        return best, np.clip(score, 0, 1)
+            best[rows] = np.where(per_text > 0, mean.argmax(axis=1), len(self.languages))
+            score[rows] = mean.max(axis=1)
+            if len(text):
+                label = chance.argmax(axis=1)
+                first = np.flatnonzero(np.append(True, (np.diff(label) != 0) | (np.diff(text) != 0)))
+                lengths = np.diff(np.append(first, len(text)))
+                letters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+                counts[rows] = np.bincount(text[first], minlength=len(per_text))
+                runs.append((label[first], letters[starts[first]] - letters[offsets[text[first]]], lengths, np.add.reduceat(chance.max(axis=1), first) / lengths))
+        label, start, lengths, chance = (np.concatenate(column) for column in zip(*runs))
+        parts = [names.take(pa.array(label)), pa.array(start, pa.int32()), pa.array(lengths, pa.int32()), pa.array(np.clip(chance, 0, 1))]
+        of_text = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.StructArray.from_arrays(parts, ["lang", "start", "words", "score"]))
+        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(np.clip(score, 0, 1)), of_text], ["lang", "score", "runs"])
 
 
 def fit_field(labelled: DataFrame) -> LanguageField:
     """Fit on ``labelled(doc_id, text, lang)``; rows without a text or language teach nothing."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # The first texts of each shard come first, so the last choice meets a bounded number of rows.
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = chosen.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= DOCUMENTS_PER_LANGUAGE)
+    chosen = chosen.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(_SHARDS)))
+    for keys in (["lang", "shard"], ["lang"]):
+        chosen = chosen.withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        chosen = chosen.where(F.col("turn") <= DOCUMENTS_PER_LANGUAGE)
     sample = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("text", "lang").toArrow()
     languages = sorted(sample["lang"].unique().to_pylist())
     labels = np.searchsorted(languages, sample["lang"].to_pylist()) if languages else np.zeros(0, np.int64)
@@ -155,29 +175,29 @@ def fit_field(labelled: DataFrame) -> LanguageField:
 
 
 def predict_language(field, text: Column) -> Column:
-    """``lang`` and ``score`` of a text column; ``field`` is a broadcast ``LanguageField``.
+    """``lang``, ``score`` and ``runs`` of a text column; ``field`` is a broadcast ``LanguageField``.
 
-    A text that is null or has no letter is ``und`` with score 0, like every text when
-    no language was learned.
+    ``runs`` lists the stretches of words of one language: ``lang``, ``start`` (character
+    of the first word, from 0), ``words`` and ``score`` (mean probability).  A text that is
+    null or has no letter is ``und`` with score 0 and no runs, like every text when no
+    language was learned.
     """
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf(_FOUND)
     def predict(texts: pa.Array) -> pa.Array:
-        names = [*field.value.languages, UNKNOWN]
-        best, score = field.value.judge(texts) if len(names) > 1 else (np.full(len(texts), -1), np.zeros(len(texts)))
-        return pa.StructArray.from_arrays([pa.array([names[i] for i in best], pa.string()), pa.array(score)], ["lang", "score"])
+        return field.value.judge(texts)
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().cast(_RUNS).alias("runs"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
 
 
 def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document; one fold in three is held out of the fit.
 
-    Returns ``doc_id, held_out, lang_pred, score``.
+    Returns ``doc_id, held_out, lang_pred, score, runs``.
     """
     documents = spark.read.parquet(table_path(base_dir, "documents"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     field = spark.sparkContext.broadcast(fit_field(documents.where(~held_out)))
     rows = documents.select("doc_id", held_out.alias("held_out"), predict_language(field, F.col("text")).alias("found"))
-    return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+    return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.runs")
