@@ -4,11 +4,14 @@ vocabularies, word vectors and a multinomial naive Bayes written as joins."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.feature import HashingTF, Word2Vec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PART_ROWS = 8_192  # token arrays counted by one task
+
 
 def hashed_term_counts(df: DataFrame, key: str, tokens: str, num_features: int) -> DataFrame:
     """(key, bucket, tf): term counts per hash bucket (MurmurHash3 x86_32, seed 42, UTF-8).
@@ -29,9 +32,15 @@ def idf_weights(term_counts: DataFrame, key: str, term: str, n_docs: int) -> Dat
     return df_counts.select(term, F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)).alias("idf"))
 
 
-def token_counts(df: DataFrame, key: str, tokens: str) -> DataFrame:
-    """(key, term, count): occurrences of each term in each row's token array."""
-    exploded = df.select(key, F.explode(tokens).alias("term"))
+def token_counts(df: DataFrame, key: str, tokens: str, part_rows: int = PART_ROWS) -> DataFrame:
+    """(key, term, count): occurrences of each term in each row's token array.
+
+    Hardly any term of a row is met in another row of that key, so counting before the
+    shuffle would only fill memory.  Whole arrays are dealt out by key instead, about
+    ``part_rows`` to a task, and counted there.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.select(key).count() / part_rows))
+    exploded = df.select(key, tokens).repartition(parts, key).select(key, F.explode(tokens).alias("term"))
     return exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from kestrel.operators.text import token_counts
 from kestrel.plans import bikes, districts, emails, ratings, samples
 
 
@@ -108,6 +109,16 @@ def test_word2vec_identical_bodies_identical_vectors(spark):
     assert all(len(v) == 3 for v in vecs.vector)
 
 
+def test_word_counts_of_a_task_are_bounded(spark):
+    """More rows go to more tasks, and rows of one key are still counted together."""
+    texts = [(k % 900, ["a", "b", "a", f"w{k % 900}"]) for k in range(1000)] + [(None, ["a"]), (1, None), (2, [])]
+    counts = token_counts(spark.createDataFrame(texts, "id int, words array<string>"), "id", "words", part_rows=50)
+    assert counts.rdd.getNumPartitions() >= 1000 // 50
+    found = {(r["id"], r["term"]): r["count"] for r in counts.collect()}
+    assert len(found) == 3 * 900 + 1
+    assert (found[5, "a"], found[5, "w5"], found[500, "a"], found[None, "a"]) == (4, 2, 2, 1)
+
+
 def test_random_split_share_within_bound(spark):
     out = ratings.ratings_random_split(spark, data_dir("sf0.01")).toPandas()
     n = len(out)
