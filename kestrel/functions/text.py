@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Maximal runs of Unicode word characters (letters of any script, digits, connectors).
 WORD_PATTERN = r"(?U)\w+"
+WHITESPACE = " \t\n\x0b\f\r"  # what the pattern \s matches
 
 
 def _c(col: str | Column) -> Column:
@@ -30,7 +31,7 @@ def whitespace_tokens(col: str | Column) -> Column:
     empty tokens, and a text made only of whitespace gives no token at all.
     """
     text = F.lower(_c(col))
-    stripped = F.regexp_replace(text, r"\s+$", "")
+    stripped = F.rtrim(text, F.lit(WHITESPACE))  # far cheaper than a pattern, which is tried at every space
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == F.lit(""), F.array(F.lit("")))

@@ -23,6 +23,13 @@ def test_whitespace_tokens_match_tokenizer(spark):
     assert ours == ref
 
 
+def test_whitespace_before_a_last_line_separator_splits(spark):
+    """Line separators such as U+2028 are no whitespace to the tokenizer, also at the end of a text."""
+    df = spark.createDataFrame([("one two \u2028",), ("one \u0085",), ("one\u2028 ",)], "text string")
+    ref = [r.words for r in Tokenizer(inputCol="text", outputCol="words").transform(df).collect()]
+    assert [r.t for r in df.select(whitespace_tokens("text").alias("t")).collect()] == ref
+
+
 def test_whitespace_tokens_null_is_null(spark):
     df = spark.createDataFrame([(None,)], "text string")
     assert df.select(whitespace_tokens("text").alias("t")).first().t is None
